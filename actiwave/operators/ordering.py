@@ -46,3 +46,28 @@ def ordered_position(df: DataFrame, part_cols: list[str], order_col: str, out: s
         .withColumnRenamed("_n", total)
         .drop("_off", "_blk")
     )
+
+
+def distributed_rank(df: DataFrame, order_cols: list, out: str = "rank", part_cols: list[str] | None = None,
+                     n_ranges: int | None = None) -> DataFrame:
+    """1-based row number over ``order_cols`` (within ``part_cols``) without a single-task window.
+
+    Rows are range-partitioned on the order; each range is numbered on its
+    own and shifted by the row counts of the ranges before it, taken from a
+    table with one row per range.
+    """
+    part_cols = part_cols or []
+    spark = df.sparkSession
+    n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_ranges, *[F.col(c) for c in part_cols], *order_cols)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    counts = ranged.groupBy(*part_cols, "_range").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*part_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*part_cols, "_range",
+                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    in_range = Window.partitionBy(*part_cols, "_range").orderBy(*order_cols)
+    return (
+        ranged.join(F.broadcast(offsets), [*part_cols, "_range"], "inner")
+        .withColumn(out, (F.col("_off") + F.row_number().over(in_range)).cast("long"))
+        .drop("_range", "_off")
+    )
