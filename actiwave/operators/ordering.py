@@ -71,3 +71,26 @@ def distributed_rank(df: DataFrame, order_cols: list, out: str = "rank", part_co
         .withColumn(out, (F.col("_off") + F.row_number().over(in_range)).cast("long"))
         .drop("_range", "_off")
     )
+
+
+def top_k_per_group(df: DataFrame, keys: list[str], order: list, k: int, out: str = "rank",
+                    salt_col: str | None = None, buckets: int = 64) -> DataFrame:
+    """Exact top-k rows per group without ranking a whole group in one task.
+
+    Rows are first ranked inside (group, bucket) sub-groups, where the bucket is
+    a hash of ``salt_col``; only each sub-group's first k survive, so the final
+    ranking per group sees at most ``buckets * k`` rows.  Ties follow ``order``;
+    include a unique column in it for a deterministic result.
+    """
+    if salt_col is None:
+        salted = df.withColumn("_bucket", F.lit(0))
+    else:
+        salted = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(salt_col)), F.lit(buckets)))
+    first = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    survivors = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
+    final = Window.partitionBy(*keys).orderBy(*order)
+    return (
+        survivors.withColumn(out, F.row_number().over(final).cast("int"))
+        .where(F.col(out) <= k)
+        .drop("_bucket", "_r")
+    )

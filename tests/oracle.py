@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -51,6 +52,10 @@ def _norm(v, digits: int = 6):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
     if v is pd.NaT:
@@ -71,14 +76,16 @@ def rows(df: pd.DataFrame, columns: list[str], digits: int = 6) -> list[tuple]:
 
 
 def spark_rows(sdf, columns: list[str] | None = None, digits: int = 6) -> list[tuple]:
-    pdf = pd.DataFrame([r.asDict(recursive=True) for r in sdf.collect()], columns=sdf.columns)
+    pdf = pd.DataFrame([tuple(r) for r in sdf.collect()], columns=sdf.columns, dtype=object)
     return rows(pdf, columns or sdf.columns, digits)
 
 
 def assert_same(sdf, con, sql: str, digits: int = 6, ignore: tuple[str, ...] = ()):
-    expected = con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    expected = pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
     columns = [c for c in sdf.columns if c not in ignore]
-    assert list(expected.columns) == list(sdf.columns), (list(expected.columns), sdf.columns)
+    assert names == list(sdf.columns), (names, sdf.columns)
     got = spark_rows(sdf, columns, digits)
     want = rows(expected, columns, digits)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
