@@ -94,3 +94,28 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list, k: int, out: st
         .where(F.col(out) <= k)
         .drop("_bucket", "_r")
     )
+
+
+def running_sums(df: DataFrame, part_cols: list[str], order_col: str, sum_cols: list[str],
+                 prefix: str = "cum_", n_ranges: int | None = None) -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` along ``order_col`` (distinct per partition key).
+
+    The same range scheme as :func:`distributed_rank`: each range of the
+    order is summed on its own and shifted by the totals of earlier ranges,
+    so no key's rows are ever sorted in a single task.
+    """
+    spark = df.sparkSession
+    n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_ranges, *[F.col(c) for c in part_cols], F.col(order_col))
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    totals = ranged.groupBy(*part_cols, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*part_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part_cols, "_range", *[
+        F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols
+    ])
+    in_range = Window.partitionBy(*part_cols, "_range").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(offsets), [*part_cols, "_range"], "inner")
+    for c in sum_cols:
+        out = out.withColumn(f"{prefix}{c}", F.col(f"_o_{c}") + F.sum(c).over(in_range))
+    return out.drop("_range", *[f"_o_{c}" for c in sum_cols])

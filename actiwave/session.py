@@ -49,3 +49,14 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique sub-folder of the work folder for one run of one job."""
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session; a local session without one gets one under the work folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{work_dir(spark)}/rdd-checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
