@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from actiwave.session import ensure_checkpoint_dir
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -48,6 +50,18 @@ def ordered_position(df: DataFrame, part_cols: list[str], order_col: str, out: s
     )
 
 
+def tag_ranges(ranged: DataFrame) -> DataFrame:
+    """Number each range of a range-partitioned frame and materialise it once.
+
+    The range number is the partition id, which is only meaningful for one
+    evaluation of the plan: adaptive execution may coalesce partitions
+    differently each time the frame is read.  A reliable checkpoint (in the
+    session's checkpoint folder) fixes the numbering for every later use.
+    """
+    ensure_checkpoint_dir(ranged.sparkSession)
+    return ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def distributed_rank(df: DataFrame, order_cols: list, out: str = "rank", part_cols: list[str] | None = None,
                      n_ranges: int | None = None) -> DataFrame:
     """1-based row number over ``order_cols`` (within ``part_cols``) without a single-task window.
@@ -59,8 +73,7 @@ def distributed_rank(df: DataFrame, order_cols: list, out: str = "rank", part_co
     part_cols = part_cols or []
     spark = df.sparkSession
     n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_ranges, *[F.col(c) for c in part_cols], *order_cols)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    ranged = tag_ranges(df.repartitionByRange(n_ranges, *[F.col(c) for c in part_cols], *order_cols))
     counts = ranged.groupBy(*part_cols, "_range").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*part_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*part_cols, "_range",
@@ -106,8 +119,7 @@ def running_sums(df: DataFrame, part_cols: list[str], order_col: str, sum_cols:
     """
     spark = df.sparkSession
     n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_ranges, *[F.col(c) for c in part_cols], F.col(order_col))
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    ranged = tag_ranges(df.repartitionByRange(n_ranges, *[F.col(c) for c in part_cols], F.col(order_col)))
     totals = ranged.groupBy(*part_cols, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*part_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*part_cols, "_range", *[
