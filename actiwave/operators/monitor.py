@@ -310,3 +310,79 @@ def throttled_evaluations(windows: DataFrame, period_s: float = 3.0, group: str
     numbered = distributed_rank(chain, [F.col("position")], "eval_no", part_cols=[group])
     return numbered.select(group, F.col("eval_no").cast("long").alias("eval_no"), "end_request_id",
                            F.col("t").alias("eval_time"), "position")
+
+
+# ------------------------------------------------------------------ per-window drift against a fixed reference
+
+
+def ks_against_reference(reference: DataFrame, current_long: DataFrame, keys: list[str],
+                         names: list[str] | None = None) -> DataFrame:
+    """KS statistic of many small current samples (one per ``keys`` group) against one reference.
+
+    ``current_long`` holds (keys..., row_id, feature, value).  The reference
+    CDF at every current value comes from one ordered pass over the union of
+    the reference's distinct values and the current values (reference first
+    on ties), so no group meets the reference row by row.  Within a group,
+    D = max over current values c of |F_ref(c) - F_cur(c)| and
+    |F_ref(c-) - F_cur(c-)|, which is the supremum of the CDF gap.
+    """
+    ref_counts = long_values(reference, 0, names).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    n_ref = ref_counts.groupBy("feature").agg(F.sum("c").alias("n_ref"))
+    gkey = F.struct(*[F.col(k) for k in keys], F.col("row_id"))
+    queries = current_long.where(F.col("value").isNotNull()).select(
+        "feature", "value", F.lit(1).alias("tag"), F.lit(0).cast("long").alias("c"), gkey.alias("g"))
+    refs = ref_counts.select("feature", "value", F.lit(0).alias("tag"), "c",
+                             F.lit(None).cast(queries.schema["g"].dataType).alias("g"))
+    events = refs.unionByName(queries).withColumn("_ord", F.struct("value", "tag", "g"))
+    cum = running_sums(events, ["feature"], "_ord", ["c"]).where(F.col("tag") == 1)
+    eq = ref_counts.select("feature", "value", F.col("c").alias("eq"))
+    located = cum.join(eq, ["feature", "value"], "left").join(F.broadcast(n_ref), "feature", "left")
+    located = located.select(
+        "g.*", "feature", "value", F.coalesce("n_ref", F.lit(0)).alias("n_ref"),
+        F.try_divide(F.col("cum_c").cast("double"), F.col("n_ref")).alias("f_le"),
+        F.try_divide((F.col("cum_c") - F.coalesce("eq", F.lit(0))).cast("double"), F.col("n_ref")).alias("f_lt"))
+    grouped = located.groupBy(*keys, "feature", "n_ref").agg(
+        F.collect_list(F.struct("value", "f_le", "f_lt")).alias("_v"))
+    m = F.size("_v").cast("double")
+
+    def gap(e):
+        le = F.size(F.filter("_v", lambda y: y["value"] <= e["value"])).cast("double") / m
+        lt = F.size(F.filter("_v", lambda y: y["value"] < e["value"])).cast("double") / m
+        return F.greatest(F.abs(e["f_le"] - le), F.abs(e["f_lt"] - lt))
+
+    out = grouped.select(*keys, "feature", F.col("n_ref").cast("long").alias("n_ref"),
+                         F.size("_v").cast("long").alias("n_cur"), F.array_max(F.transform("_v", gap)).alias("ks_stat"))
+    return with_ks_p_value(out)
+
+
+def target_drift_against_reference(reference: DataFrame, current: DataFrame, keys: list[str],
+                                   target: str = "label") -> DataFrame:
+    """Chi-square homogeneity test of each group's target counts against the reference counts.
+
+    Reference classes missing from a group contribute r * m / n_ref in total
+    (r their reference count, m the group size), so only the group's own
+    classes are joined to the (small, per-class) reference counts.
+    """
+    ref = reference.where(F.col(target).isNotNull()).groupBy(F.col(target).alias("cls")).agg(
+        F.count(F.lit(1)).alias("r"))
+    ref_tot = ref.agg(F.sum("r").alias("n_ref"), F.count(F.lit(1)).alias("k_ref"))
+    cur = current.where(F.col(target).isNotNull()).groupBy(*keys, F.col(target).alias("cls")).agg(
+        F.count(F.lit(1)).alias("o"))
+    cells = with_totals(cur.join(F.broadcast(ref), "cls", "left"), ref_tot)
+    m_per = cur.groupBy(*keys).agg(F.sum("o").alias("m"))
+    cells = cells.join(m_per, keys)
+    r = F.coalesce(F.col("r"), F.lit(0)).cast("double")
+    t = (F.col("n_ref") + F.col("m")).cast("double")
+    col_t = r + F.col("o")
+    e_ref = F.col("n_ref") * col_t / t
+    e_cur = F.col("m") * col_t / t
+    term = F.coalesce(F.try_divide(F.pow(r - e_ref, 2), e_ref), F.lit(0.0)) + \
+        F.coalesce(F.try_divide(F.pow(F.col("o") - e_cur, 2), e_cur), F.lit(0.0))
+    per = cells.groupBy(*keys, "n_ref", "k_ref", "m").agg(
+        F.sum(term).alias("_present"), F.sum(r).alias("_r_in"), F.count_if(F.col("r").isNull()).alias("_new"))
+    absent = F.try_divide(F.col("m") * (F.col("n_ref") - F.col("_r_in")), F.col("n_ref").cast("double"))
+    stat = F.col("_present") + F.coalesce(absent, F.lit(0.0))
+    k = F.col("k_ref") + F.col("_new")
+    p = chi2_sf(stat, (k - 1).cast("long"))
+    return per.select(*keys, F.col("m").cast("long").alias("n_cur"), k.cast("long").alias("n_classes"),
+                      stat.alias("statistic"), p.alias("p_value"))

@@ -371,3 +371,43 @@ SELECT dataset_name, eval_no, eval_time, count(r.prediction)::BIGINT AS n_scored
     AS accuracy
 FROM m LEFT JOIN r USING (request_id) GROUP BY ALL
 """
+
+
+def monitor_service(spark: SparkSession, root: str, n: int = LAST_N, period_s: float = PERIOD_S,
+                    table: str | None = None) -> DataFrame:
+    """The monitor's evaluations: for each throttled evaluation of the last-n window, quality and drift.
+
+    Per evaluation and dataset: rows scored, accuracy, the KS drift share of
+    the 65 features against the reference snapshot (with the count and the
+    overall flag), and the chi-square p-value of the window's labels.  The
+    rows are published to the metrics table, stamped with the evaluation
+    time, so a dashboard's latest view is the latest evaluation.
+    """
+    evals = evaluations(spark, root, n, period_s)
+    windows = monitor_last_n(spark, root, n).select("dataset_name", "end_request_id", "window_request_ids")
+    members = evals.join(windows, ["dataset_name", "end_request_id"]).select(
+        "dataset_name", "eval_no", "eval_time", F.explode("window_request_ids").alias("request_id"))
+    rows = members.join(current_rows(spark, root).drop("dataset_name", "received_at"), "request_id", "inner")
+    keys = ["dataset_name", "eval_no", "eval_time"]
+
+    quality = rows.groupBy(*keys).agg(
+        F.count("prediction").cast("double").alias("n_scored"),
+        F.try_divide(F.count_if(F.col("prediction") == F.col("label")).cast("double"),
+                     F.count("prediction")).alias("accuracy"))
+    long = rows.select(*keys, F.col("request_id").alias("row_id"), *spec.FEATURE_NAMES).unpivot(
+        [*keys, "row_id"], spec.FEATURE_NAMES, "feature", "value")
+    ref = reference_rows(spark, root)
+    ks = MO.ks_against_reference(ref, long, keys)
+    drift = ks.groupBy(*keys).agg(F.count_if(F.col("drifted")).cast("double").alias("n_drifted"))
+    drift = drift.select(*keys, "n_drifted",
+                         (F.col("n_drifted") / F.lit(float(len(spec.FEATURE_NAMES)))).alias("share_drifted"))
+    drift = drift.withColumn("dataset_drift", (F.col("share_drifted") >= 0.5).cast("double"))
+    target = MO.target_drift_against_reference(ref, rows, keys).select(
+        *keys, F.col("p_value").alias("target_drift_p_value"))
+    wide = quality.join(drift, keys, "left").join(target, keys, "left")
+    names = ["n_scored", "accuracy", "n_drifted", "share_drifted", "dataset_drift", "target_drift_p_value"]
+    out = wide.unpivot(keys, names, "name", "value").where(F.col("value").isNotNull())
+    out = out.select("dataset_name", F.col("eval_no").cast("long"), "eval_time", "name", "value")
+    table = table or fresh_dir(spark, "monitor-evaluations")
+    out.write.mode("append").partitionBy("dataset_name").parquet(table)
+    return spark.read.parquet(table).select("dataset_name", "eval_no", "eval_time", "name", "value")

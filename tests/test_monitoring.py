@@ -60,3 +60,21 @@ def test_ks_matches_brute_force(spark):
     want = max(abs(sum(v <= x for v in a) / len(a) - sum(v <= x for v in b) / len(b)) for x in pts)
     assert abs(by[names[0]].ks_stat - want) < 1e-12
     assert by[names[1]].ks_stat is None and by[names[1]].n_ref == 0
+
+
+def test_monitor_service_matches_per_window_statistics(spark):
+    from actiwave.operators import monitor as MO
+    from pyspark.sql import functions as F
+    root = sf_dir("sf0.01")
+    out = {(r.eval_no, r.name): r.value for r in M.monitor_service(spark, root).collect()}
+    evals = M.evaluations(spark, root).orderBy("eval_no").collect()
+    assert evals and {k[0] for k in out} == {e.eval_no for e in evals}
+    windows = {r.end_request_id: r.window_request_ids for r in M.monitor_last_n(spark, root).collect()}
+    ref = M.reference_rows(spark, root)
+    for e in evals[:2]:
+        cur = M.current_rows(spark, root).where(F.col("request_id").isin(windows[e.end_request_id]))
+        exact = MO.ks_drift(ref, cur).collect()
+        n_drifted = sum(1 for r in exact if r.drifted)
+        assert out[(e.eval_no, "n_drifted")] == n_drifted
+        td = MO.target_drift(ref, cur).first()
+        assert out[(e.eval_no, "target_drift_p_value")] == pytest.approx(td.p_value, abs=1e-9)
