@@ -11,9 +11,15 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import keyword_only
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasInputCols, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +100,62 @@ def estimator(family: str, params: dict | None = None, n_train_rows: int | None
     raise ValueError(f"unknown model family {family!r}")
 
 
+# Early stopping of boosting: share of training rows held out, and the least relative gain per round.
+VALIDATION_SHARE = 10
+VALIDATION_TOL = 0.001
+
+
+class ArgMaxMargin(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Index of the one-vs-rest model with the largest positive-class margin."""
+
+    @keyword_only
+    def __init__(self, inputCols=None, outputCol=None):
+        super().__init__()
+        kwargs = self._input_kwargs
+        self._set(**kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        margins = F.array(*[vector_to_array(F.col(c))[1] for c in self.getInputCols()])
+        best = F.array_max(margins)
+        pos = F.array_position(margins, best)
+        return dataset.withColumn(self.getOutputCol(), (pos - 1).cast("double"))
+
+
+def _boosted_one_vs_rest(rows: DataFrame, indexer: StringIndexerModel, params: dict, n_rows: int,
+                         parallelism: int, seed: int) -> PipelineModel:
+    """One early-stopping boosted model per class, fitted concurrently, combined by largest margin.
+
+    A tenth of the training rows (by a hash of the row id) is the validation
+    set that stops each model once a round improves its loss by less than
+    ``VALIDATION_TOL`` relative; with too few rows to hold any out, every
+    model runs its full number of rounds.
+    """
+    assembler = VectorAssembler(inputCols=spec.FEATURE_NAMES, outputCol="features")
+    data = assembler.transform(indexer.transform(rows)).select(
+        "features", "_label_idx",
+        (F.pmod(F.xxhash64("feature_id"), F.lit(VALIDATION_SHARE)) == 0).alias("_is_val"),
+    ).cache()
+    n_val = data.where("_is_val").count()
+    use_validation = 0 < n_val < n_rows
+    base = estimator("gradient_boosting", params, n_rows, parallelism, seed).getClassifier()
+
+    def fit_one(k: int):
+        gbt = base.copy().setLabelCol(f"_y{k}").setRawPredictionCol(f"_raw{k}") \
+            .setProbabilityCol(f"_prob{k}").setPredictionCol(f"_p{k}")
+        if use_validation:
+            gbt = gbt.setValidationIndicatorCol("_is_val")
+            gbt.set(gbt.validationTol, VALIDATION_TOL)
+        return gbt.fit(data.withColumn(f"_y{k}", (F.col("_label_idx") == k).cast("double")))
+
+    classes = range(len(indexer.labels))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = list(pool.map(fit_one, classes))
+    data.unpersist()
+    decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
+    combine = ArgMaxMargin(inputCols=[f"_raw{k}" for k in classes], outputCol="prediction")
+    return PipelineModel(stages=[indexer, assembler, *models, combine, decode])
+
+
 def complete_rows(wf: DataFrame) -> DataFrame:
     """Rows whose 65 features are all present, with the features as one vector."""
     cond = F.lit(True)
@@ -117,6 +179,8 @@ def fit(train: DataFrame, family: str, params: dict | None = None, parallelism:
     rows = stable_layout(complete_rows(train).where(F.col("label").isNotNull()))
     indexer = label_indexer(rows)
     n_rows = rows.count()
+    if family == "gradient_boosting":
+        return _boosted_one_vs_rest(rows, indexer, params, n_rows, parallelism, seed)
     clf = estimator(family, params, n_rows, parallelism, seed)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
     stages = [indexer, VectorAssembler(inputCols=spec.FEATURE_NAMES, outputCol="features"), clf, decode]
