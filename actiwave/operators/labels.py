@@ -42,16 +42,21 @@ def covering_label(time_col: str = "time"):
     return F.try_element_at(covering, F.lit(-1))["label"]
 
 
-def label_samples(samples: DataFrame, intervals: DataFrame, max_broadcast_rows: int = 200_000) -> DataFrame:
+def label_samples(samples: DataFrame, intervals: DataFrame, max_broadcast_rows: int = 200_000,
+                  dedupe: bool = True) -> DataFrame:
     """Attach ``label`` to deduplicated samples from the activity intervals.
 
     A later annotation wins overlaps and shared boundaries; gaps stay null.
+    Without ``dedupe`` copies are labelled alike and kept, for callers that
+    drop them in a later shuffle.
     The per-recording interval arrays are broadcast when their row count is
     checked to be small, otherwise joined by recording key (AQE splits a hot
     recording on the sample side).
     """
-    samples = dedupe_samples(samples)
+    # Copies of a sample are identical, so the recording's end time needs no deduplication.
     ivs = recording_intervals(samples, intervals)
+    if dedupe:
+        samples = dedupe_samples(samples)
     # One interval array per recording: never more rows than the interval table.
     joined = join_small(samples, ivs, REC, "left", max_broadcast_rows, bound_by=intervals)
     return joined.withColumn("label", covering_label()).drop("_intervals")

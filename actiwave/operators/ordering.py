@@ -33,13 +33,18 @@ def block_offsets(blocked: DataFrame, part_cols: list[str], blk: str = "_blk") -
 
 
 def ordered_position(df: DataFrame, part_cols: list[str], order_col: str, out: str = "pos",
-                     total: str = "n_total", block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """0-based rank of ``order_col`` within ``part_cols`` (values assumed distinct) and the total count.
+                     total: str = "n_total", block_size: int = DEFAULT_BLOCK, distinct: bool = False) -> DataFrame:
+    """0-based rank of ``order_col`` within ``part_cols`` and the total count.
 
     The block table has one row per ``block_size`` rows, so its running sum is
-    cheap; the per-row rank runs per block, never per whole partition.
+    cheap; the per-row rank runs per block, never per whole partition.  With
+    ``distinct``, rows repeating an order value are copies and one is kept;
+    that happens inside the same shuffle, since copies share a block.
     """
     blocked = with_block(df, order_col, block_size).repartition(*part_cols, "_blk")
+    if distinct:
+        copies = Window.partitionBy(*part_cols, "_blk", order_col).orderBy(order_col)
+        blocked = blocked.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
     offsets = block_offsets(blocked, part_cols)
     in_block = Window.partitionBy(*part_cols, "_blk").orderBy(order_col)
     return (

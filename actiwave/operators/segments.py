@@ -20,8 +20,8 @@ BUCKET = 4096
 
 
 def positioned_labels(labelled: DataFrame) -> DataFrame:
-    """Labelled distinct samples with their 0-based position in the recording (by sample_idx)."""
-    return ordered_position(labelled, REC, "sample_idx", "pos", "n_total")
+    """Labelled samples, copies once, with their 0-based position in the recording (by sample_idx)."""
+    return ordered_position(labelled, REC, "sample_idx", "pos", "n_total", distinct=True)
 
 
 def bounds(positioned: DataFrame) -> DataFrame:

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from actiwave import spec
 from actiwave.functions.spectrum import half_spectrum, spec_bins
-from actiwave.operators.labels import dedupe_samples
 from actiwave.operators.ordering import ordered_position
 
 REC = spec.RECORDING_KEY
 
 
 def positioned(samples: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Samples with ``pos`` (0-based rank of sample_idx in the recording) and ``n_total``."""
-    s = dedupe_samples(samples) if dedupe else samples
-    return ordered_position(s, REC, "sample_idx", "pos", "n_total")
+    """Samples with ``pos`` (0-based rank of sample_idx in the recording) and ``n_total``.
+
+    With ``dedupe`` (the default) copies of one sample count once; they are
+    dropped in the shuffle that positions the samples.
+    """
+    return ordered_position(samples, REC, "sample_idx", "pos", "n_total", distinct=dedupe)
 
 
 def window_kept(t: Column, n: Column, total: Column, drop_full_last: bool = True) -> Column:
@@ -48,10 +50,10 @@ def count_windows(samples: DataFrame, n: int = spec.DEFAULT_WINDOW, drop_full_la
 
 def window_value(col: str) -> Column:
     """Transition if the window holds more than one distinct non-null value, else its first row's value."""
-    return (
-        F.when(F.count_distinct(F.col(col)) > 1, F.lit(spec.TRANSITION))
-        .otherwise(F.min_by(F.col(col), F.col("pos")))
-    )
+    # More than one distinct non-null value exactly when the smallest and largest differ;
+    # unlike a distinct count this needs no extra aggregation pass.
+    mixed = F.coalesce(F.min(F.col(col)) != F.max(F.col(col)), F.lit(False))
+    return F.when(mixed, F.lit(spec.TRANSITION)).otherwise(F.min_by(F.col(col), F.col("pos")))
 
 
 def _field(name: str):
@@ -106,7 +108,7 @@ def spec_features(spectra_df: DataFrame, sizes: list[int]) -> Column:
 def featurize(labelled: DataFrame, sizes: list[int] | None = None, drop_unlabelled: bool = True) -> DataFrame:
     """Labelled samples (with label and label_group) -> one feature row per window and size."""
     sizes = [spec.DEFAULT_WINDOW] if sizes is None else sizes
-    tagged = assign_windows(positioned(labelled, dedupe=False), sizes)
+    tagged = assign_windows(positioned(labelled), sizes)
     frames = window_frames(tagged)
     if drop_unlabelled:
         frames = frames.where(F.col("label").isNotNull())

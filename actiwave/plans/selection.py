@@ -29,7 +29,7 @@ SELECTION_THRESHOLD = -5
 def positioned_labels(spark: SparkSession, root: str, channels: bool = False) -> DataFrame:
     cols = [*REC, "sample_idx", "time", *(spec.CHANNELS if channels else [])]
     samples = read_table(spark, root, "sensor_samples").select(*cols)
-    labelled = L.label_samples(samples, read_table(spark, root, "activity_intervals"))
+    labelled = L.label_samples(samples, read_table(spark, root, "activity_intervals"), dedupe=False)
     return SG.positioned_labels(labelled)
 
 
@@ -401,7 +401,7 @@ def select_frequencies(spark: SparkSession, root: str, out: str | None = None) -
         F.col("dataset_group") == "train").select(*REC)
     samples = read_table(spark, root, "sensor_samples").select(*REC, "sample_idx", "time", *spec.CHANNELS)
     samples = samples.join(F.broadcast(train), REC, "left_semi")
-    labelled = L.label_samples(samples, read_table(spark, root, "activity_intervals"))
+    labelled = L.label_samples(samples, read_table(spark, root, "activity_intervals"), dedupe=False)
     pos = SG.positioned_labels(labelled)
     sp = SG.segment_db_spectra(SG.segment_samples(pos, SG.segments(SG.bounds(pos))))
     p = SG.peaks(SG.extrema(sp), [SELECTION_THRESHOLD]).select(

@@ -15,13 +15,18 @@ from actiwave.sources.tables import read_table
 REC = spec.RECORDING_KEY
 
 
-def labelled_samples(spark: SparkSession, root: str, with_channels: bool = True) -> DataFrame:
-    """Distinct samples with interval label and curated group."""
+def labelled_samples(spark: SparkSession, root: str, with_channels: bool = True,
+                     dedupe: bool = False) -> DataFrame:
+    """Samples with interval label and curated group; copies are kept unless ``dedupe``.
+
+    The windowing jobs drop copies when they position the samples, in the
+    same shuffle, so by default they are not removed here.
+    """
     cols = [*REC, "sample_idx", "time", *(spec.CHANNELS if with_channels else [])]
     samples = read_table(spark, root, "sensor_samples").select(*cols)
     intervals = read_table(spark, root, "activity_intervals")
     groups = read_table(spark, root, "activity_groups")
-    return L.attach_groups(L.label_samples(samples, intervals), groups)
+    return L.attach_groups(L.label_samples(samples, intervals, dedupe=dedupe), groups)
 
 
 def count_windows(spark: SparkSession, root: str, n: int = spec.DEFAULT_WINDOW) -> DataFrame:
@@ -52,7 +57,7 @@ GROUP BY ALL
 
 def window_labels(spark: SparkSession, root: str, n: int = spec.DEFAULT_WINDOW) -> DataFrame:
     """Label and group of every window: Transition if mixed, else the first sample's value."""
-    tagged = W.assign_windows(W.positioned(labelled_samples(spark, root, False), dedupe=False), [n])
+    tagged = W.assign_windows(W.positioned(labelled_samples(spark, root, False)), [n])
     return tagged.groupBy(*REC, "t_index").agg(
         W.window_value("label").alias("label"),
         W.window_value("label_group").alias("label_group"),
