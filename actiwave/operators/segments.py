@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from actiwave import spec
 from actiwave.functions.spectrum import db_spectrum_udf
-from actiwave.operators.ordering import distributed_rank, ordered_position
+from actiwave.operators.ordering import distributed_rank, materialise, ordered_position
 
 REC = spec.RECORDING_KEY
 BUCKET = 4096
@@ -53,6 +53,8 @@ def bounds(positioned: DataFrame) -> DataFrame:
 
 def segments(bound_rows: DataFrame) -> DataFrame:
     """One row per segment: the k-th start paired with the k-th end of its recording."""
+    bound_rows = materialise(bound_rows)
+
     def numbered(kind: str, prefix: str) -> DataFrame:
         rows = bound_rows.where(F.col("bound") == kind)
         ranked = distributed_rank(rows, [F.col("pos")], "_k", part_cols=REC)
