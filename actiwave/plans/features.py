@@ -409,3 +409,29 @@ FROM r LEFT JOIN idx USING (label) WHERE dataset_group = 'test'
 """
 
 
+
+
+def split_label_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Label mix of every split of the latest run: windows per label, their share of the split,
+    and how many files of the split hold the label.
+
+    Subject-disjoint splits can leave a class missing or starved in validation
+    or test; this shows it before any model is trained.
+    """
+    wf = read_table(spark, root, "window_features")
+    rows = of_run(wf, latest_run(wf))
+    per = rows.groupBy("dataset_group", "label").agg(
+        F.count(F.lit(1)).alias("n_windows"), F.count_distinct("file").alias("n_files"))
+    totals = rows.groupBy("dataset_group").agg(F.count(F.lit(1)).alias("_total"))
+    return per.join(F.broadcast(totals), "dataset_group").select(
+        "dataset_group", "label", F.col("n_windows").cast("long"), F.col("n_files").cast("long"),
+        (F.col("n_windows") / F.col("_total")).alias("share"))
+
+
+SPLIT_LABEL_BALANCE_SQL = f"""
+WITH r AS (SELECT * FROM window_features WHERE featurize_id = {LATEST_RUN_SQL})
+SELECT dataset_group, label, count(*)::BIGINT AS n_windows, count(DISTINCT file)::BIGINT AS n_files,
+  count(*) / any_value(t.total) AS share
+FROM r JOIN (SELECT dataset_group, count(*) AS total FROM r GROUP BY dataset_group) t USING (dataset_group)
+GROUP BY dataset_group, label
+"""
