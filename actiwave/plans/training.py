@@ -255,3 +255,62 @@ def train_select_register(spark: SparkSession, root: str, max_trials: int = MAX_
         F.lit(test_acc).cast("double").alias("test_accuracy"),
         F.when(F.col("staged"), F.lit("Staging")).otherwise(F.lit("None")).alias("stage"),
     )
+
+
+# ------------------------------------------------------------------ cross-validated grid search
+
+# Boosting grid searched by cross-validation, three values per parameter.  min_samples_split, the
+# sixth axis of the original grid, has no MLlib equivalent and is left out; passing it is rejected.
+BOOSTING_GRID = {
+    "learning_rate": [0.01, 0.1, 0.25],
+    "n_estimators": [100, 200, 500],
+    "subsample": [0.8, 0.9, 1.0],
+    "min_samples_leaf": [1, 2, 3],
+    "max_depth": [3, 4, 5],
+}
+
+
+def grid_candidates(grid: dict[str, list]) -> list[dict]:
+    """Every combination of the grid's values, in a fixed order."""
+    out = [{}]
+    for name in sorted(grid):
+        out = [{**c, name: v} for c in out for v in grid[name]]
+    return out
+
+
+def cross_validated_search(rows: DataFrame, family: str, grid: dict[str, list], folds: int = 5,
+                           concurrency: int = 4) -> list[tuple[int, dict, list[float | None]]]:
+    """Fold accuracies of every grid candidate; folds are a hash of the row id, so they are stable."""
+    bad = M.UNSUPPORTED & set(grid)
+    if bad:
+        raise ValueError(f"grid parameters without an MLlib equivalent: {sorted(bad)}")
+    tagged = rows.withColumn("_fold", F.pmod(F.xxhash64("feature_id"), F.lit(folds))).cache()
+    candidates = grid_candidates(grid)
+
+    def run(job):
+        i, f = job
+        model = M.fit(tagged.where(F.col("_fold") != f), family, candidates[i])
+        return i, f, accuracy_of(M.predict(model, tagged.where(F.col("_fold") == f)))
+
+    jobs = [(i, f) for i in range(len(candidates)) for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        results = list(pool.map(run, jobs))
+    tagged.unpersist()
+    per: dict[int, list] = {i: [None] * folds for i in range(len(candidates))}
+    for i, f, a in results:
+        per[i][f] = a
+    return [(i, candidates[i], per[i]) for i in range(len(candidates))]
+
+
+def tune_grid_cv(spark: SparkSession, root: str, grid: dict[str, list] | None = None, folds: int = 5,
+                 family: str = "gradient_boosting") -> DataFrame:
+    """Cross-validated grid search on the latest run's train split, candidates ranked by mean fold accuracy."""
+    rows = split(run_splits(spark, root), "train")
+    results = cross_validated_search(rows, family, BOOSTING_GRID if grid is None else grid, folds)
+    out = spark.createDataFrame(
+        [(i + 1, M.params_text(p), [float(a) if a is not None else None for a in accs]) for i, p, accs in results],
+        "candidate int, params string, fold_accuracy array<double>")
+    mean = F.aggregate("fold_accuracy", F.lit(0.0), lambda acc, a: acc + F.coalesce(a, F.lit(0.0))) / F.size(
+        "fold_accuracy")
+    scored = out.withColumn("mean_accuracy", mean)
+    return scored.withColumn("rank", F.rank().over(Window.orderBy(F.col("mean_accuracy").desc())).cast("int"))

@@ -44,3 +44,15 @@ def test_family_learns_and_reloads(spark, family, params):
 def test_unsupported_parameter_is_rejected():
     with pytest.raises(ValueError):
         M.estimator("random_forest", {"ccp_alpha": 0.1})
+
+
+def test_grid_search_ranks_every_candidate(spark):
+    from actiwave.plans import training as T
+    rows = _rows(spark, n=60)
+    grid = {"n_estimators": [5, 10], "max_depth": [2, 3]}
+    results = T.cross_validated_search(rows, "random_forest", grid, folds=3)
+    assert len(results) == 4 and all(len(accs) == 3 and None not in accs for _, _, accs in results)
+    assert {tuple(sorted(p.items())) for _, p, _ in results} == {
+        (("max_depth", d), ("n_estimators", n)) for d in (2, 3) for n in (5, 10)}
+    with pytest.raises(ValueError):
+        T.cross_validated_search(rows, "gradient_boosting", {"min_samples_split": [2, 3]})
