@@ -78,3 +78,42 @@ def test_monitor_service_matches_per_window_statistics(spark):
         assert out[(e.eval_no, "n_drifted")] == n_drifted
         td = MO.target_drift(ref, cur).first()
         assert out[(e.eval_no, "target_drift_p_value")] == pytest.approx(td.p_value, abs=1e-9)
+
+
+def _split_in_file_order(spark, root, table, parts):
+    """The table cut into several files in stored order (late rows stay late), as a stream would see them."""
+    import os
+    import tempfile
+    from pyspark.sql import functions as F
+    rows = spark.read.parquet(os.path.join(root, f"{table}.parquet")).withColumn("_o", F.monotonically_increasing_id())
+    n = rows.count()
+    step = -(-n // parts)
+    ordered = rows.withColumn("_part", F.floor(F.percent_rank().over(
+        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("_o")) * (parts - 1e-9)))
+    flat = tempfile.mkdtemp(prefix=f"{table}-")
+    for p in range(parts):
+        src = tempfile.mkdtemp(prefix="part-")
+        ordered.where(F.col("_part") == p).orderBy("_o").drop("_o", "_part").coalesce(1).write.mode(
+            "overwrite").parquet(src)
+        name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+        os.link(os.path.join(src, name), os.path.join(flat, f"part-{p:03d}.parquet"))
+    assert step > 0
+    return flat
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_streamed_last_n_equals_batch(spark, folder):
+    import os
+    import tempfile
+    from actiwave.streaming import last_n as LN
+    root = sf_dir(folder)
+    want = sorted((r.dataset_name, r.position, r.end_request_id, tuple(r.window_request_ids))
+                  for r in M.monitor_last_n(spark, root).collect())
+    src = _split_in_file_order(spark, root, "monitor_requests", 4)
+    schema = spark.read.parquet(os.path.join(root, "monitor_requests.parquet")).schema
+    for per_trigger in (1, 3):
+        out = tempfile.mkdtemp(prefix="last-n-")
+        LN.run_last_n(spark, src, out, schema, max_files_per_trigger=per_trigger)
+        got = sorted((r.dataset_name, r.position, r.end_request_id, tuple(r.window_request_ids))
+                     for r in LN.latest_windows(spark, out).collect())
+        assert got == want
