@@ -29,3 +29,27 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     root = sf_dir(folder)
     assert_same(job(spark, root), duck(root), sql, digits=5)
+
+
+def test_planted_tone_is_selected(spark, tmp_path):
+    """Made-up tables: one recording whose annotated stretch is a pure 5 Hz tone on accel_x."""
+    import numpy as np
+    n = 500
+    t = np.arange(n) / 50.0
+    x = np.sin(2 * np.pi * 5.0 * t)
+    rows = [(7, 70, 0, i, float(t[i]), float(x[i]), 0.1 * float(np.sin(i)), 1.0, 0.0, 0.0, 0.0) for i in range(n)]
+    rows += rows[:5]  # repeated uploads of the first samples
+    spark.createDataFrame(rows, "file_id long, subject_id long, data_id long, sample_idx long, time double, "
+                                "accel_x double, accel_y double, accel_z double, gyro_x double, gyro_y double, "
+                                "gyro_z double").write.parquet(str(tmp_path / "sensor_samples.parquet"))
+    spark.createDataFrame([(7, 70, 0, 0, "Curl", 0.5, 8.5, None, None)],
+                          "file_id long, subject_id long, data_id long, interval_idx int, label string, "
+                          "t_start double, t_end double, repetitions int, notes string").write.parquet(
+        str(tmp_path / "activity_intervals.parquet"))
+    spark.createDataFrame([("Repetitive exercise", 0, ["Curl"])],
+                          "label_group string, group_idx int, labels array<string>").write.parquet(
+        str(tmp_path / "activity_groups.parquet"))
+    spec_rows = {r.channel: r.freqs for r in S.feature_spec(spark, str(tmp_path)).collect()}
+    assert 5.0 in spec_rows["accel_x"]
+    peaks = S.spectral_peaks(spark, str(tmp_path)).where("channel = 'accel_x' AND threshold = -5").collect()
+    assert {round(r.peak_fs) for r in peaks} == {5}
