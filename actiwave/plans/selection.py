@@ -20,7 +20,7 @@ from actiwave.operators.ordering import top_k_per_group
 from actiwave.plans.labelling import INTERVAL_LABEL_SQL
 from actiwave.plans.windowing import TAXONOMY_SQL
 from actiwave.session import ensure_checkpoint_dir, fresh_dir
-from actiwave.sources.tables import read_table
+from actiwave.sources.tables import read_table, split_samples
 
 REC = spec.RECORDING_KEY
 SELECTION_THRESHOLD = -5
@@ -397,10 +397,9 @@ def select_frequencies(spark: SparkSession, root: str, out: str | None = None) -
     """
     from actiwave.plans.features import manifest_from_samples
 
-    train = manifest_from_samples(read_table(spark, root, "sensor_samples")).where(
-        F.col("dataset_group") == "train").select(*REC)
+    manifest = manifest_from_samples(read_table(spark, root, "sensor_samples"))
     samples = read_table(spark, root, "sensor_samples").select(*REC, "sample_idx", "time", *spec.CHANNELS)
-    samples = samples.join(F.broadcast(train), REC, "left_semi")
+    samples = split_samples(samples, manifest, "train", REC)
     labelled = L.label_samples(samples, read_table(spark, root, "activity_intervals"), dedupe=False)
     pos = SG.positioned_labels(labelled)
     sp = SG.segment_db_spectra(SG.segment_samples(pos, SG.segments(SG.bounds(pos))))

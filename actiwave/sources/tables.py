@@ -34,3 +34,16 @@ def all_features_present(names: list[str] | None = None) -> Column:
     for n in names:
         cond = cond & F.col(n).isNotNull()
     return cond
+
+
+def split_samples(samples: DataFrame, manifest: DataFrame, group: str,
+                  key: list[str] | None = None) -> DataFrame:
+    """Samples of the recordings that the manifest assigns to ``group`` (a semi join on the recording key).
+
+    The manifest has one row per recording, so the filtered key set is small
+    next to the samples; the semi join keeps the sample columns untouched and
+    lets the scan prune to the columns the caller selects.
+    """
+    key = ["file_id", "subject_id", "data_id"] if key is None else key
+    chosen = manifest.where(F.col("dataset_group") == group).select(*key).distinct()
+    return samples.join(chosen, key, "left_semi")
