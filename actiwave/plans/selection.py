@@ -387,17 +387,29 @@ WHERE rich AND NOT EXISTS (SELECT 1 FROM {_TOP_SQL} t WHERE t.label = c.label AN
 """
 
 
-def select_frequencies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Choose the feature spec from the train split's segments and save it.
-
-    Only recordings that the default split assigns to train take part, so
-    the spec is chosen without looking at validation, test or simulate data.
-    The result lists each channel's frequencies with the feature names they
-    produce.
+def stored_split(spark: SparkSession, root: str) -> DataFrame:
+    """Recording key and split of every file of the latest featurization run in the feature store."""
+    from actiwave.operators.splits import RECORDING_FILE_PATTERN
+    from actiwave.plans.features import latest_run, of_run
+
+    wf = read_table(spark, root, "window_features")
+    files = of_run(wf, latest_run(wf)).select("file", "dataset_group").distinct()
+    return files.select(
+        *[F.regexp_extract("file", RECORDING_FILE_PATTERN, i + 1).cast("long").alias(c) for i, c in enumerate(REC)],
+        "dataset_group",
+    ).where(F.col("file_id").isNotNull())
+
+
+def select_frequencies(spark: SparkSession, root: str, manifest: DataFrame | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Choose the feature spec from the training recordings' segments and save it.
+
+    Only recordings that ``manifest`` assigns to train take part (by default,
+    the train files of the latest featurization run), so the spec is chosen
+    without looking at validation, test or simulate data.  The result lists
+    each channel's frequencies with the feature names they produce.
     """
-    from actiwave.plans.features import manifest_from_samples
-
-    manifest = manifest_from_samples(read_table(spark, root, "sensor_samples"))
+    manifest = stored_split(spark, root) if manifest is None else manifest
     samples = read_table(spark, root, "sensor_samples").select(*REC, "sample_idx", "time", *spec.CHANNELS)
     samples = split_samples(samples, manifest, "train", REC)
     labelled = L.label_samples(samples, read_table(spark, root, "activity_intervals"), dedupe=False)

@@ -53,3 +53,13 @@ def test_planted_tone_is_selected(spark, tmp_path):
     assert 5.0 in spec_rows["accel_x"]
     peaks = S.spectral_peaks(spark, str(tmp_path)).where("channel = 'accel_x' AND threshold = -5").collect()
     assert {round(r.peak_fs) for r in peaks} == {5}
+
+
+def test_selection_over_all_recordings_equals_feature_spec(spark):
+    from pyspark.sql import functions as F
+    root = sf_dir("sf0.01")
+    everything = spark.read.parquet(f"{root}/sensor_samples.parquet").select(
+        "file_id", "subject_id", "data_id").distinct().withColumn("dataset_group", F.lit("train"))
+    chosen = {r.channel: list(r.freqs) for r in S.select_frequencies(spark, root, everything).collect()}
+    spec = {r.channel: list(r.freqs) for r in S.feature_spec(spark, root).collect()}
+    assert chosen == spec and chosen
