@@ -25,6 +25,7 @@ LATENESS = "2 hours"
 LATENESS_MS = 3_600_000
 
 OUTPUT_SCHEMA = "dataset_name string, end_request_id long, position long, window_request_ids array<long>"
+# Receive times are kept in microseconds, the resolution of the batch ordering.
 STATE_SCHEMA = ("times array<long>, ids array<long>, tail array<long>, base long, "
                 "sealed_time long, sealed_id long, dropped long")
 
@@ -43,7 +44,7 @@ def last_n_state_function(n: int = 6, lateness_ms: int = LATENESS_MS):
             tail, base, sealed_time, sealed_id, dropped = [], 0, None, None, 0
         stamps = pd.to_datetime(new["received_at"], utc=True)
         new = pd.DataFrame({
-            "t": ((stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(milliseconds=1)).astype("int64"),
+            "t": ((stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).astype("int64"),
             "request_id": new["request_id"].astype("int64"),
         }).drop_duplicates("request_id")
         new = new[~new["request_id"].isin(set(buf["request_id"]))]
@@ -65,7 +66,7 @@ def last_n_state_function(n: int = 6, lateness_ms: int = LATENESS_MS):
                 out.append((key[0], int(seq[end - 1]), int(position), [int(x) for x in seq[end - n:end]]))
         watermark = state.getCurrentWatermarkMs()
         sealed = 0
-        while sealed < len(merged) and int(merged["t"].iloc[sealed]) + lateness_ms <= watermark:
+        while sealed < len(merged) and int(merged["t"].iloc[sealed]) + lateness_ms * 1000 <= watermark * 1000:
             sealed += 1
         if sealed:
             edge = merged.iloc[sealed - 1]
@@ -109,3 +110,94 @@ def latest_windows(spark: SparkSession, out: str) -> DataFrame:
     latest = log.groupBy("dataset_name", "position").agg(
         F.max_by(F.struct("end_request_id", "window_request_ids"), F.col("batch_id")).alias("_v"))
     return latest.select("dataset_name", "_v.end_request_id", "position", "_v.window_request_ids")
+
+
+THROTTLE_SCHEMA = "dataset_name string, eval_no long, end_request_id long, eval_us long, n_evals long"
+THROTTLE_STATE = ("times array<long>, ids array<long>, base long, sealed_evals long, last_eval_us long, "
+                  "sealed_time long, sealed_id long")
+
+
+def throttle_state_function(n: int = 6, period_ms: int = 3000, lateness_ms: int = LATENESS_MS):
+    """Per dataset: evaluations at most once per period while the n-row window is full.
+
+    Evaluations at sealed positions are final.  The chain after the last
+    sealed evaluation is recomputed over the unsealed rows each time the
+    dataset receives rows and emitted whole, with the total evaluation count,
+    so a late request that moves or removes later evaluations is reflected.
+    """
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            times, ids, base, sealed_evals, last_eval, sealed_time, sealed_id = state.get
+            buf = pd.DataFrame({"t": list(times), "request_id": list(ids)})
+        else:
+            buf = pd.DataFrame({"t": pd.Series(dtype="int64"), "request_id": pd.Series(dtype="int64")})
+            base, sealed_evals, last_eval, sealed_time, sealed_id = 0, 0, None, None, None
+        stamps = pd.to_datetime(new["received_at"], utc=True)
+        new = pd.DataFrame({
+            "t": ((stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).astype("int64"),
+            "request_id": new["request_id"].astype("int64"),
+        }).drop_duplicates("request_id")
+        new = new[~new["request_id"].isin(set(buf["request_id"]))]
+        if sealed_time is not None and len(new):
+            behind = (new["t"] < sealed_time) | ((new["t"] == sealed_time) & (new["request_id"] <= sealed_id))
+            new = new[~behind]
+        parts = [p for p in (buf, new) if len(p)]
+        merged = (pd.concat(parts, ignore_index=True) if parts else new).sort_values(
+            ["t", "request_id"], kind="mergesort").reset_index(drop=True)
+        evals = []
+        previous = last_eval
+        for j in range(len(merged)):
+            if base + j + 1 < n:
+                continue
+            t = int(merged["t"].iloc[j])
+            if previous is None or t >= previous + period_ms * 1000:
+                evals.append((j, t))
+                previous = t
+        watermark = state.getCurrentWatermarkMs()
+        sealed = 0
+        while sealed < len(merged) and int(merged["t"].iloc[sealed]) + lateness_ms * 1000 <= watermark * 1000:
+            sealed += 1
+        final = [e for e in evals if e[0] < sealed]
+        total = sealed_evals + len(evals)
+        out = [(key[0], sealed_evals + k + 1, int(merged["request_id"].iloc[j]), t, total)
+               for k, (j, t) in enumerate(evals)]
+        if sealed:
+            edge = merged.iloc[sealed - 1]
+            sealed_time, sealed_id = int(edge["t"]), int(edge["request_id"])
+            if final:
+                last_eval = final[-1][1]
+        rest = merged.iloc[sealed:]
+        state.update((rest["t"].astype("int64").tolist(), rest["request_id"].astype("int64").tolist(),
+                      base + sealed, sealed_evals + len(final), last_eval, sealed_time, sealed_id))
+        if out:
+            yield pd.DataFrame(out, columns=["dataset_name", "eval_no", "end_request_id", "eval_us", "n_evals"])
+
+    return step
+
+
+def run_throttle(spark: SparkSession, source_dir: str, out: str, schema, n: int = 6, period_s: float = 3.0,
+                 file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                 lateness: str = LATENESS, lateness_ms: int = LATENESS_MS) -> None:
+    """Maintain the throttled evaluations of a request stream in ``out/evaluations``."""
+    requests = read_requests(spark, source_dir, schema, file_pattern, max_files_per_trigger).select(
+        "dataset_name", "request_id", "received_at").withWatermark("received_at", lateness)
+    evals = requests.dropDuplicatesWithinWatermark(["request_id"]).groupBy("dataset_name").applyInPandasWithState(
+        throttle_state_function(n, int(round(period_s * 1000)), lateness_ms), THROTTLE_SCHEMA, THROTTLE_STATE,
+        "append", GroupStateTimeout.NoTimeout)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/evaluations", batch_id)
+
+    run(evals.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+
+
+def latest_evaluations(spark: SparkSession, out: str) -> DataFrame:
+    """Evaluations as of the latest batch of each dataset: its count bounds the evaluation numbers."""
+    log = spark.read.parquet(f"{out}/evaluations")
+    counts = log.groupBy("dataset_name").agg(F.max_by("n_evals", "batch_id").alias("_n"))
+    latest = log.groupBy("dataset_name", "eval_no").agg(
+        F.max_by(F.struct("end_request_id", "eval_us"), F.col("batch_id")).alias("_v"))
+    return latest.join(counts, "dataset_name").where(F.col("eval_no") <= F.col("_n")).select(
+        "dataset_name", "eval_no", "_v.end_request_id", F.timestamp_micros("_v.eval_us").alias("eval_time"))

@@ -117,3 +117,19 @@ def test_streamed_last_n_equals_batch(spark, folder):
         got = sorted((r.dataset_name, r.position, r.end_request_id, tuple(r.window_request_ids))
                      for r in LN.latest_windows(spark, out).collect())
         assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_streamed_throttle_equals_batch(spark, folder):
+    import os
+    import tempfile
+    from actiwave.streaming import last_n as LN
+    root = sf_dir(folder)
+    want = sorted((r.dataset_name, r.eval_no, r.end_request_id) for r in M.monitor_throttle(spark, root).collect())
+    src = _split_in_file_order(spark, root, "monitor_requests", 4)
+    schema = spark.read.parquet(os.path.join(root, "monitor_requests.parquet")).schema
+    for per_trigger in (1, 3):
+        out = tempfile.mkdtemp(prefix="throttle-")
+        LN.run_throttle(spark, src, out, schema, max_files_per_trigger=per_trigger)
+        got = sorted((r.dataset_name, r.eval_no, r.end_request_id) for r in LN.latest_evaluations(spark, out).collect())
+        assert got == want
