@@ -9,6 +9,7 @@ from actiwave import spec
 from actiwave.operators import splits as S
 from actiwave.operators import windows as W
 from actiwave.operators.joins import join_small
+from actiwave.operators.ordering import materialise
 from actiwave.plans import splits as split_plans
 from actiwave.plans.windowing import labelled_samples
 from actiwave.session import fresh_dir
@@ -84,7 +85,8 @@ def build_features(spark: SparkSession, root: str, store_path: str | None = None
     """
     store_path = store_path or fresh_dir(spark, "feature-store")
     samples = read_table(spark, root, "sensor_samples")
-    manifest = manifest_from_samples(samples)
+    # One row per recording, read twice (run id and row tags): written once to the checkpoint folder.
+    manifest = materialise(manifest_from_samples(samples))
     run_id = run_fingerprint(manifest, n, spec.SAMPLE_RATE_HZ).first()["featurize_id"]
     if overwrite or not store.run_exists(spark, store_path, run_id):
         store.write_run(feature_rows(spark, root, run_id, manifest, n), store_path)

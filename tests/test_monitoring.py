@@ -84,12 +84,10 @@ def _split_in_file_order(spark, root, table, parts):
     """The table cut into several files in stored order (late rows stay late), as a stream would see them."""
     import os
     import tempfile
+    from pyspark.sql import Window
     from pyspark.sql import functions as F
     rows = spark.read.parquet(os.path.join(root, f"{table}.parquet")).withColumn("_o", F.monotonically_increasing_id())
-    n = rows.count()
-    step = -(-n // parts)
-    ordered = rows.withColumn("_part", F.floor(F.percent_rank().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("_o")) * (parts - 1e-9)))
+    ordered = rows.withColumn("_part", F.ntile(parts).over(Window.orderBy("_o")) - 1)
     flat = tempfile.mkdtemp(prefix=f"{table}-")
     for p in range(parts):
         src = tempfile.mkdtemp(prefix="part-")
@@ -97,7 +95,6 @@ def _split_in_file_order(spark, root, table, parts):
             "overwrite").parquet(src)
         name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
         os.link(os.path.join(src, name), os.path.join(flat, f"part-{p:03d}.parquet"))
-    assert step > 0
     return flat
 
 
