@@ -103,6 +103,8 @@ def estimator(family: str, params: dict | None = None, n_train_rows: int | None
 # Early stopping of boosting: share of training rows held out, and the least relative gain per round.
 VALIDATION_SHARE = 10
 VALIDATION_TOL = 0.001
+BOOSTING_CHECKPOINT_ROUNDS = 50
+MAX_CLASS_FITS = 16
 
 
 class ArgMaxMargin(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -138,6 +140,9 @@ def _boosted_one_vs_rest(rows: DataFrame, indexer: StringIndexerModel, params: d
     n_val = data.where("_is_val").count()
     use_validation = 0 < n_val < n_rows
     base = estimator("gradient_boosting", params, n_rows, parallelism, seed).getClassifier()
+    # Each round is a few small jobs; checkpointing the running predictions every 50 rounds keeps
+    # the lineage short for long runs without paying a write every 10.
+    base.setCheckpointInterval(BOOSTING_CHECKPOINT_ROUNDS)
 
     def fit_one(k: int):
         gbt = base.copy().setLabelCol(f"_y{k}").setRawPredictionCol(f"_raw{k}") \
@@ -148,7 +153,8 @@ def _boosted_one_vs_rest(rows: DataFrame, indexer: StringIndexerModel, params: d
         return gbt.fit(data.withColumn(f"_y{k}", (F.col("_label_idx") == k).cast("double")))
 
     classes = range(len(indexer.labels))
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    # Per-class fits are latency-bound on small data, so up to MAX_CLASS_FITS run at once.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism, min(len(classes), MAX_CLASS_FITS))) as pool:
         models = list(pool.map(fit_one, classes))
     data.unpersist()
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
