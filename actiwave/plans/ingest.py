@@ -3,8 +3,8 @@
 An upload row holds one subject's recordings, each with accelerometer and
 gyroscope entries and its annotation intervals.  Flattening explodes the
 nested arrays into one row per sample (the input keeps a subject's uploads in
-one row, so that row's explode runs in one task; everything after it is
-spread by recording).  Labels come from the recording's own interval list,
+one row, so reading that row is one task; its recordings are then hashed
+across tasks before their samples are exploded).  Labels come from the recording's own interval list,
 so no join is needed; groups come from the curated taxonomy (a fixed, small
 broadcast table).
 """
@@ -71,9 +71,15 @@ def recordings(uploads: DataFrame) -> DataFrame:
     )
 
 
+def spread(recs: DataFrame) -> DataFrame:
+    """Recordings hashed across tasks, so each recording's samples are exploded and labelled apart
+    from the rest of its subject's upload."""
+    return recs.repartition(*REC)
+
+
 def sensor_align(recs: DataFrame) -> DataFrame:
     """Accelerometer and gyroscope entries paired by position; the longer array decides the length."""
-    pairs = recs.select(*REC, F.posexplode(F.arrays_zip(F.coalesce("accel", F.array()).alias("a"),
+    pairs = spread(recs).select(*REC, F.posexplode(F.arrays_zip(F.coalesce("accel", F.array()).alias("a"),
                                                         F.coalesce("gyro", F.array()).alias("g")))
                         .alias("sample_idx", "z"))
     a, g = F.col("z.a"), F.col("z.g")
@@ -95,7 +101,7 @@ def _covering(intervals: Column, t: Column, t_last: Column) -> Column:
 
 def flatten(recs: DataFrame) -> DataFrame:
     """One labelled row per accelerometer entry; gyroscope entries at the same position, surplus dropped."""
-    rows = recs.select(
+    rows = spread(recs).select(
         "subject_id", "file_id", "data_id", "intervals",
         F.element_at("accel", -1)["time"].alias("_t_last"),
         F.posexplode(F.arrays_zip(F.col("accel").alias("a"), F.slice(
