@@ -183,3 +183,58 @@ SELECT per.file_id, per.subject_id, per.data_id, sum(copies)::BIGINT AS n_rows,
 FROM per JOIN g USING (file_id, subject_id, data_id)
 GROUP BY per.file_id, per.subject_id, per.data_id
 """
+
+
+def interval_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Annotation quality per recording, from its intervals clamped to the recorded span [0, T].
+
+    n_intervals counts distinct intervals (exact repeats once), n_unlabelled
+    those without a label, n_overlapping those starting before an earlier
+    interval (by start, then index) has ended, n_before_start / n_past_end
+    those reaching outside the recording, covered_s the time covered by at
+    least one clamped interval and uncovered_s the rest of the span.  Overlap
+    and coverage come from a running maximum of earlier ends, not from pairs.
+    """
+    from actiwave.operators.ordering import running_max_before
+
+    samples = read_table(spark, root, "sensor_samples")
+    span = samples.groupBy(*REC).agg(F.max("time").alias("t_max"))
+    iv = read_table(spark, root, "activity_intervals").dropDuplicates(["file_id", "interval_idx"])
+    iv = iv.join(span, REC, "inner").select(
+        *REC, "interval_idx", "label", "t_start", "t_end", "t_max",
+        F.greatest(F.col("t_start"), F.lit(0.0)).alias("lo"), F.least(F.col("t_end"), F.col("t_max")).alias("hi"))
+    ordered = iv.withColumn("_o", F.struct("lo", "interval_idx"))
+    seen = running_max_before(ordered, REC, "_o", "hi", "_reach")
+    # Coverage: each interval adds the part of [lo, hi] beyond everything that started before it.
+    gain = F.greatest(F.col("hi") - F.greatest(F.col("lo"), F.coalesce(F.col("_reach"), F.col("lo"))), F.lit(0.0))
+    per = seen.groupBy(*REC).agg(
+        F.count(F.lit(1)).alias("n_intervals"),
+        F.count_if(F.col("label").isNull()).alias("n_unlabelled"),
+        F.count_if(F.col("_reach").isNotNull() & (F.col("lo") <= F.col("_reach"))).alias("n_overlapping"),
+        F.count_if(F.col("t_start") < 0).alias("n_before_start"),
+        F.count_if(F.col("t_end") > F.col("t_max")).alias("n_past_end"),
+        F.sum(F.when(F.col("hi") >= F.col("lo"), gain).otherwise(F.lit(0.0))).alias("covered_s"),
+        F.max("t_max").alias("t_max"),
+    )
+    return per.select(*REC, *[F.col(c).cast("long").alias(c) for c in
+                              ("n_intervals", "n_unlabelled", "n_overlapping", "n_before_start", "n_past_end")],
+                      "covered_s", (F.col("t_max") - F.col("covered_s")).alias("uncovered_s"))
+
+
+INTERVAL_AUDIT_SQL = """
+WITH span AS (SELECT file_id, subject_id, data_id, max(time) AS t_max FROM sensor_samples GROUP BY ALL),
+iv AS (SELECT i.*, s.t_max, greatest(i.t_start, 0) AS lo, least(i.t_end, s.t_max) AS hi
+       FROM (SELECT DISTINCT ON (file_id, interval_idx) * FROM activity_intervals) i
+       JOIN span s USING (file_id, subject_id, data_id)),
+r AS (SELECT *, max(hi) OVER (PARTITION BY file_id, subject_id, data_id ORDER BY lo, interval_idx
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM iv)
+SELECT file_id, subject_id, data_id, count(*)::BIGINT AS n_intervals,
+  count(*) FILTER (WHERE label IS NULL)::BIGINT AS n_unlabelled,
+  count(*) FILTER (WHERE reach IS NOT NULL AND lo <= reach)::BIGINT AS n_overlapping,
+  count(*) FILTER (WHERE t_start < 0)::BIGINT AS n_before_start,
+  count(*) FILTER (WHERE t_end > t_max)::BIGINT AS n_past_end,
+  sum(CASE WHEN hi >= lo THEN greatest(hi - greatest(lo, coalesce(reach, lo)), 0) ELSE 0 END) AS covered_s,
+  max(t_max) - sum(CASE WHEN hi >= lo THEN greatest(hi - greatest(lo, coalesce(reach, lo)), 0) ELSE 0 END)
+    AS uncovered_s
+FROM r GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ CASES = [
     (labelling.time_slice, labelling.TIME_SLICE_SQL),
     (labelling.channels_long, labelling.CHANNELS_LONG_SQL),
     (labelling.sample_coverage, labelling.SAMPLE_COVERAGE_SQL),
+    (labelling.interval_audit, labelling.INTERVAL_AUDIT_SQL),
     (windowing.count_windows, windowing.COUNT_WINDOWS_SQL),
     (windowing.window_labels, windowing.WINDOW_LABELS_SQL),
     (windowing.window_spectrum, windowing.WINDOW_SPECTRUM_SQL),
