@@ -395,7 +395,8 @@ def stored_split(spark: SparkSession, root: str) -> DataFrame:
     wf = read_table(spark, root, "window_features")
     files = of_run(wf, latest_run(wf)).select("file", "dataset_group").distinct()
     return files.select(
-        *[F.regexp_extract("file", RECORDING_FILE_PATTERN, i + 1).cast("long").alias(c) for i, c in enumerate(REC)],
+        *[F.regexp_extract("file", RECORDING_FILE_PATTERN, i + 1).try_cast("long").alias(c)
+          for i, c in enumerate(REC)],
         "dataset_group",
     ).where(F.col("file_id").isNotNull())
 

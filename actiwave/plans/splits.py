@@ -99,7 +99,7 @@ def split_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per run and split of the feature store: files, subjects, rows, shared subjects, duplicate windows."""
     wf = read_table(spark, root, "window_features").select(
         "featurize_id", "dataset_group", "file", "window_size", "t_index",
-        F.regexp_extract("file", r"subjID([0-9]+)", 1).cast("long").alias("subject"),
+        F.regexp_extract("file", r"subjID([0-9]+)", 1).try_cast("long").alias("subject"),
     )
     keys = ["featurize_id", "dataset_group"]
     sizes = wf.groupBy(*keys).agg(
