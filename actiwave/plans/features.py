@@ -383,7 +383,8 @@ def vectorize(spark: SparkSession, root: str, run: str | None = None, group: str
     wf = read_table(spark, root, "window_features")
     rows = of_run(wf, latest_run(wf)) if run is None else wf.where(F.col("featurize_id") == run)
     complete = rows.where(_all_present())
-    indexer = label_indexer(complete.where(F.col("dataset_group") == "train"))
+    # Label numbers come from every train row of the run, complete or not.
+    indexer = label_indexer(rows.where(F.col("dataset_group") == "train"))
     picked = complete.where(F.col("dataset_group") == group).select(
         "feature_id", "label", feature_array().alias("features"))
     return indexer.transform(picked).select(
@@ -403,9 +404,10 @@ def _all_present() -> Column:
 ALL_PRESENT_SQL = " AND ".join(f"{n} IS NOT NULL" for n in spec.FEATURE_NAMES)
 
 VECTORIZE_SQL = f"""
-WITH r AS (SELECT * FROM window_features WHERE featurize_id = {LATEST_RUN_SQL} AND {ALL_PRESENT_SQL}),
+WITH run AS (SELECT * FROM window_features WHERE featurize_id = {LATEST_RUN_SQL}),
+r AS (SELECT * FROM run WHERE {ALL_PRESENT_SQL}),
 idx AS (SELECT label, (row_number() OVER (ORDER BY n DESC, label) - 1)::INT AS label_index
-        FROM (SELECT label, count(*) AS n FROM r WHERE dataset_group = 'train' AND label IS NOT NULL GROUP BY label))
+        FROM (SELECT label, count(*) AS n FROM run WHERE dataset_group = 'train' AND label IS NOT NULL GROUP BY label))
 SELECT feature_id, r.label, idx.label_index, [{FEATURE_COLUMNS_SQL_LIST}]::DOUBLE[] AS features
 FROM r LEFT JOIN idx USING (label) WHERE dataset_group = 'test'
 """
