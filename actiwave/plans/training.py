@@ -144,7 +144,7 @@ def holdout_search(spark: SparkSession, train: DataFrame, valid: DataFrame, fami
     """
     plan = search_plan(family, seed, max_trials, starting_points)
     log_dir = log_dir or fresh_dir(spark, "trials")
-    search_id = search_id or f"{family}-{seed}-{uuid.uuid4().hex[:8]}"
+    search_id = search_id or f"{family}-{seed}"
     done = logged_trials(spark, log_dir, search_id)
     train, valid = train.cache(), valid.cache()
 

@@ -56,3 +56,16 @@ def test_grid_search_ranks_every_candidate(spark):
         (("max_depth", d), ("n_estimators", n)) for d in (2, 3) for n in (5, 10)}
     with pytest.raises(ValueError):
         T.cross_validated_search(rows, "gradient_boosting", {"min_samples_split": [2, 3]})
+
+
+def test_holdout_search_resumes_from_its_log(spark):
+    import tempfile
+    from actiwave.plans import training as T
+    rows = _rows(spark, n=60)
+    train, valid = rows.where("feature_id % 3 <> 0"), rows.where("feature_id % 3 = 0")
+    log = tempfile.mkdtemp(prefix="trials-")
+    first = T.holdout_search(spark, train, valid, "extra_trees", max_trials=3, patience=5, log_dir=log)
+    logged = spark.read.parquet(log).count()
+    again = T.holdout_search(spark, train, valid, "extra_trees", max_trials=3, patience=5, log_dir=log)
+    assert [(n, a) for n, _, a in again] == [(n, a) for n, _, a in first]
+    assert spark.read.parquet(log).count() == logged == 3
