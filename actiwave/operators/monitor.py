@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from actiwave import spec
 from actiwave.functions.stats import chi2_sf, ks_p_value
+from actiwave.operators.joins import join_small
 from actiwave.operators.ordering import distributed_rank, running_sums
 from actiwave.session import ensure_checkpoint_dir
 
@@ -368,8 +369,8 @@ def target_drift_against_reference(reference: DataFrame, current: DataFrame, key
     ref_tot = ref.agg(F.sum("r").alias("n_ref"), F.count(F.lit(1)).alias("k_ref"))
     cur = current.where(F.col(target).isNotNull()).groupBy(*keys, F.col(target).alias("cls")).agg(
         F.count(F.lit(1)).alias("o"))
-    # One row per class; the join is left to adaptive execution, as the label vocabulary is not bounded.
-    cells = with_totals(cur.join(ref, "cls", "left"), ref_tot)
+    # One row per class: broadcast after counting, since the label vocabulary has no fixed bound.
+    cells = with_totals(join_small(cur, ref, "cls", "left"), ref_tot)
     m_per = cur.groupBy(*keys).agg(F.sum("o").alias("m"))
     cells = cells.join(m_per, keys)
     r = F.coalesce(F.col("r"), F.lit(0)).cast("double")

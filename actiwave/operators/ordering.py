@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from actiwave.operators.joins import join_small
 from actiwave.session import ensure_checkpoint_dir
 
 DEFAULT_BLOCK = 1 << 16
@@ -88,8 +89,8 @@ def distributed_rank(df: DataFrame, order_cols: list, out: str = "rank", part_co
     Rows are range-partitioned on the order; each range is numbered on its
     own and shifted by the row counts of the ranges before it, taken from a
     table with one row per (key, range) pair.  That table has at most one row
-    per key plus one per range, so adaptive execution normally broadcasts it;
-    it is not forced, since the number of keys is not bounded.  A frame counted to hold at most
+    per key plus one per range; it is broadcast after its rows are counted
+    and found few, and joined by key otherwise.  A frame counted to hold at most
     ``small_rows`` rows is numbered by one plain window instead.
     """
     part_cols = part_cols or []
@@ -106,7 +107,7 @@ def distributed_rank(df: DataFrame, order_cols: list, out: str = "rank", part_co
                             F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     in_range = Window.partitionBy(*part_cols, "_range").orderBy(*order_cols)
     return (
-        ranged.join(offsets, [*part_cols, "_range"], "inner")
+        join_small(ranged, offsets, [*part_cols, "_range"], "inner")
         .withColumn(out, (F.col("_off") + F.row_number().over(in_range)).cast("long"))
         .drop("_range", "_off")
     )
@@ -161,7 +162,7 @@ def running_sums(df: DataFrame, part_cols: list[str], order_col: str, sum_cols:
     ])
     in_range = Window.partitionBy(*part_cols, "_range").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, 0)
-    out = ranged.join(offsets, [*part_cols, "_range"], "inner")
+    out = join_small(ranged, offsets, [*part_cols, "_range"], "inner")
     for c in sum_cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_o_{c}") + F.sum(c).over(in_range))
     return out.drop("_range", *[f"_o_{c}" for c in sum_cols])
@@ -187,6 +188,6 @@ def running_max_before(df: DataFrame, part_cols: list[str], order_col: str, valu
     before = Window.partitionBy(*part_cols).orderBy("_range").rowsBetween(earlier, -1)
     offsets = tops.select(*part_cols, "_range", F.max("_top").over(before).alias("_prev"))
     in_range = Window.partitionBy(*part_cols, "_range").orderBy(order_col).rowsBetween(earlier, -1)
-    out_df = ranged.join(offsets, [*part_cols, "_range"], "inner")
+    out_df = join_small(ranged, offsets, [*part_cols, "_range"], "inner")
     return out_df.withColumn(out, F.greatest(F.col("_prev"), F.max(value_col).over(in_range))).drop(
         "_range", "_prev")
