@@ -148,10 +148,11 @@ def target_drift(reference: DataFrame, current: DataFrame, target: str = "label"
 
 
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row table of totals to every row (a broadcast join on a constant key)."""
-    key = "_one"
-    return rows.withColumn(key, F.lit(1)).join(
-        F.broadcast(totals.withColumn(key, F.lit(1))), key, "inner").drop(key)
+    """Attach the columns of a one-row table of totals to every row, as scalar subqueries (no join)."""
+    out = rows
+    for c in totals.columns:
+        out = out.withColumn(c, totals.select(c).scalar())
+    return out
 
 
 def scored(current: DataFrame, target: str = "label", prediction: str = "prediction") -> DataFrame:
