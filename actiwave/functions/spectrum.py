@@ -12,7 +12,6 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -163,11 +162,3 @@ def packet_features_from_channels(*channels: pd.Series) -> pd.Series:
 def packet_features_udf(ax: pd.Series, ay: pd.Series, az: pd.Series,
                         gx: pd.Series, gy: pd.Series, gz: pd.Series) -> pd.Series:
     return packet_features_from_channels(ax, ay, az, gx, gy, gz)
-
-
-def spec_feature_columns(spectra: dict[str, Column], n: int) -> list[Column]:
-    """Pick the spec bins (fixed at plan time for length n) out of per-channel spectra."""
-    cols = []
-    for (channel, _), k in zip(spec_entries(), spec_bins(n)):
-        cols.append(F.element_at(spectra[channel], k + 1))
-    return cols

@@ -23,19 +23,6 @@ def feature_array(names: list[str] | None = None) -> Column:
     return F.array(*[F.col(n).cast("double") for n in names])
 
 
-def features_as_array(df: DataFrame, keep: list[str], names: list[str] | None = None) -> DataFrame:
-    """Select ``keep`` columns plus the spec-ordered ``features`` array."""
-    return df.select(*keep, feature_array(names).alias("features"))
-
-
-def all_features_present(names: list[str] | None = None) -> Column:
-    names = FEATURE_NAMES if names is None else names
-    cond = F.lit(True)
-    for n in names:
-        cond = cond & F.col(n).isNotNull()
-    return cond
-
-
 def split_samples(samples: DataFrame, manifest: DataFrame, group: str,
                   key: list[str] | None = None) -> DataFrame:
     """Samples of the recordings that the manifest assigns to ``group`` (a semi join on the recording key).
