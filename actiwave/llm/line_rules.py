@@ -80,8 +80,8 @@ def quality_rules(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc
     space, through 64-bit hashes.  The documents of each (host, line) are
     counted with partial sums, so a host or line with a large share of all
     rows isn't gathered anywhere.  A document is rejected if it fails its own
-    limits, or if fewer than ``min_words`` words or ``min_left_share`` of them
-    remain without boilerplate lines.
+    limits, or if less than ``min_left_share`` of its words remain without
+    boilerplate lines.
 
     Null and empty texts have no words and fail.  A null host is a host of
     its own.  A repeated row is judged as often as it occurs.  Other columns
@@ -90,10 +90,10 @@ def quality_rules(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc
     measured = saved(text_measures(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()), "measures")
     lines = measured.select("row", "host", "content", "kind", F.explode("lines").alias("line")).select(
         "row", "host", "content", "kind", F.col("line.hash").alias("line"), F.col("line.words").alias("words"))
-    boilerplate = (
+    boilerplate = saved(
         lines.groupBy("host", "line").agg(F.countDistinct("kind").alias("unlike"), F.countDistinct("content").alias("texts"))
         .where((F.col("unlike") > limits.max_documents) & (F.col("unlike") >= limits.min_unlike * F.col("texts")))
-        .select("host", "line"))
+        .select("host", "line"), "boilerplate")
     removed = lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_boilerplate_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     judged = measured.join(removed, "row", "left").fillna(0, ["n_boilerplate_words"]).withColumn(
@@ -101,4 +101,4 @@ def quality_rules(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc
         | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words", "base_failed",
-        (~F.col("base_failed") & (left >= limits.min_words) & (left >= limits.min_left_share * F.col("n_words"))).alias("kept"))
+        (~F.col("base_failed") & (left >= limits.min_left_share * F.col("n_words"))).alias("kept"))

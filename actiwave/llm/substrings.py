@@ -104,9 +104,9 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
        Documents with the same words count once, as the one with the smallest
        id.  Only anchors found in two or more different texts go on.
     2. Windows at these anchors are hashed whole (96 bits) and the smallest id
-       of each hash is joined back.  Minima combine before the shuffle, and
-       adaptive execution can split the join at a passage that many documents
-       share, so no group of documents is ever gathered.
+       of each hash is joined back.  Minima combine before the shuffle.  They
+       are stored before the join, so that both its sides are plain shuffles
+       and adaptive execution can split a passage that many documents share.
 
     Null and empty texts have no words.  Rows of one id don't count against
     each other.  A null id counts as larger than all others.  Other columns
@@ -118,13 +118,14 @@ def repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
     firsts = saved(firsts, "passages")
     named = (places.where(F.size("names") > 0).join(firsts, "content").where("doc_id = first_id")
              .select("content", "doc_id", F.explode("names").alias("name")))
-    shared = named.groupBy("name").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("name")
+    shared = saved(named.groupBy("name").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("name"), "passages")
     wanted = named.join(shared, "name").groupBy("content", "doc_id").agg(F.collect_set("name").alias("names"))
     windows = saved(_candidate_windows(_packed(source).join(wanted, "doc_id"), window), "passages")
 
     each = windows.select("content", "doc_id", F.explode(F.arrays_zip("starts", "high", "low")).alias("w")).select(
         "content", "doc_id", "w.starts", "w.high", "w.low")
-    smallest = each.groupBy("high", "low").agg(F.min("doc_id").alias("earliest"))
+    smallest = saved(each.groupBy("high", "low").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+                     .where("earliest < latest").drop("latest"), "passages")
     repeated = (each.join(smallest, ["high", "low"]).where("earliest < doc_id")
                 .groupBy("content").agg(F.collect_list("starts").alias("repeated")))
     texts = windows.where(F.size("starts") > 0).select("content", "packed").join(repeated, "content")

@@ -6,12 +6,11 @@ import json
 import os
 import unicodedata
 from functools import cache
-from itertools import chain
 
 import numpy as np
 
 #: Words of which a worker remembers the ids; it starts afresh beyond that, which bounds its memory.
-REMEMBERED = 1_200_000
+REMEMBERED = 1_500_000
 #: Longer words aren't remembered.
 LONG_WORD = 48
 TOGETHER = 4096
@@ -50,23 +49,30 @@ class Encoder:
         """The ids of each UTF-8 text."""
         if not self.by_word:
             return self._ids(texts)
-        words = [text.split() for text in texts]
-        new = set(chain.from_iterable(words)).difference(self.known)
+        words, ends = [], [0]
+        for text in texts:
+            words += text.split()
+            ends.append(len(words))
+        distinct = list(dict.fromkeys(words))
+        known = list(map(self.known.get, distinct))
+        new = [word for word, own in zip(distinct, known) if own is None]
         if new:
             self._learn(new)
-        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, some)), dtype=np.uint32) for some in words]
+            known = [self.known[word] if own is None else own for word, own in zip(distinct, known)]
+        ids = list(map(dict(zip(distinct, known)).__getitem__, words))
+        encoded = [np.frombuffer(b"".join(ids[a:b]), dtype=np.uint32) for a, b in zip(ends, ends[1:])]
         if len(self.known) > REMEMBERED:
             self.known = {}
         for word in new:
             if len(word) > LONG_WORD:
                 self.known.pop(word, None)
-        return ids
+        return encoded
 
     def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
         return [np.array(x.ids, dtype=np.uint32) for x in encoded]
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Look up new words.
 
         Words of letters are encoded many at a time, for each has one end
