@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from collections import Counter, defaultdict
+from math import exp, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +25,8 @@ PASSES = 3
 RARE = 1e-7
 #: Longer words are scored in parts, so that products stay within a float's range.
 LONG_WORD = 32
-#: Words of which a worker remembers the scores; it starts afresh beyond that.
-REMEMBERED = 300_000
+#: Words and their beginnings of which a worker remembers the scores; it starts afresh beyond that.
+REMEMBERED = 700_000
 
 
 def load_pieces(path: str) -> list[str]:
@@ -72,46 +72,45 @@ class LanguageModel:
     def __init__(self, chances: dict[str, dict[str, float]]):
         self.languages = sorted(chances)
         every = {piece for own in chances.values() for piece in own}
-        self.table = {piece: [chances[lang].get(piece, RARE if len(piece) == 1 else 0.0) for lang in self.languages] for piece in every}
-        self.longest = max(map(len, every), default=1)
+        #: The chances of each piece by language; no chances for what only ends a piece.
+        self.table: dict[str, list[float]] = {piece[n:]: [] for piece in every for n in range(1, len(piece))}
+        self.table |= {piece: [chances[lang].get(piece, RARE if len(piece) == 1 else 0.0) for lang in self.languages] for piece in every}
+        self.rare = [RARE] * len(self.languages)
         self.known: dict[str, list[float]] = {}
 
-    def word(self, word: str) -> list[float]:
-        """The forward algorithm: at each letter, the chance of all segmentations up to there, for each language."""
-        table, longest, n = self.table, self.longest, len(self.languages)
-        text = START + word
-        reached = [[1.0] * n] + [[0.0] * n for _ in text]
-        for at in range(len(text)):
-            here = reached[at]
-            for end in range(at + 1, min(at + longest, len(text)) + 1):
-                chances = table.get(text[at:end])
-                if chances is None:
-                    if end > at + 1:
-                        continue
-                    chances = [RARE] * n
-                there = reached[end]
-                for i in range(n):
-                    there[i] += here[i] * chances[i]
-        return [math.log(x) if x > 0 else -700.0 for x in reached[-1]]
+    def reached(self, text: str) -> list[float]:
+        """The forward algorithm: the chance of all segmentations of a word's beginning, for each language.
+
+        It is the sum over the last piece, times the chance of what is before
+        that.  Beginnings are remembered, since many words share them.
+        """
+        known = self.known.get(text)
+        if known is not None:
+            return known
+        total = [0.0] * len(self.languages)
+        for start in range(len(text) - 1, -1, -1):
+            chances = self.table.get(text[start:])
+            if chances or start == len(text) - 1:
+                total = [a + b * c for a, b, c in zip(total, self.reached(text[:start]), chances or self.rare)]
+            if chances is None:
+                break
+        self.known[text] = total
+        return total
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its posterior probability."""
         words = Counter(WORD.findall(text.lower()))
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if not self.known or len(self.known) > REMEMBERED:
+            self.known = {"": [1.0] * len(self.languages)}
         totals = [0.0] * len(self.languages)
         for word, n in words.items():
-            scores = self.known.get(word)
-            if scores is None:
-                parts = [self.word(word[i:i + LONG_WORD]) for i in range(0, len(word), LONG_WORD)]
-                scores = [sum(x) for x in zip(*parts)]
-                if len(word) <= LONG_WORD:
-                    self.known[word] = scores
-            totals = [a + n * b for a, b in zip(totals, scores)]
+            for at in range(0, len(word), LONG_WORD):
+                chances = self.reached(START + word[at:at + LONG_WORD])
+                totals = [a + n * (log(b) if b else -700.0) for a, b in zip(totals, chances)]
         best = max(totals)
-        return self.languages[totals.index(best)], 1.0 / sum(math.exp(max(x - best, -700.0)) for x in totals)
+        return self.languages[totals.index(best)], 1.0 / sum(exp(max(x - best, -700.0)) for x in totals)
 
 
 def fit_languages(labelled: DataFrame, vocabulary: str | None = None, fit_documents: int = FIT_DOCUMENTS, id_col: str = "doc_id",

@@ -17,7 +17,7 @@ from actiwave.llm.common import map_rows, utf8
 #: Labelled documents that vote, so that what is broadcast stays under 2 MB.
 VOTERS = 4000
 DIMENSIONS = 48
-TERMS = 1 << 12
+TERMS = 1 << 11
 NEIGHBOURS = 25
 #: Similarities count by this power, so that the nearest neighbours decide.
 SHARPNESS = 8
