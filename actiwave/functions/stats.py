@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KS_TERMS = 100
+CHI2_TERMS = 60
 
 
 def ks_p_value(lam: Column) -> Column:
@@ -53,23 +54,25 @@ def _lgamma_half_integer(a: Column) -> Column:
 def chi2_sf(x: Column, df: Column) -> Column:
     """Upper tail of the chi-square distribution with integer ``df`` degrees of freedom at ``x``.
 
-    Q = 1 - P(df/2, x/2) with the lower regularised gamma P summed as
-    sum_n exp(-y + (a+n) ln y - ln Gamma(a+n+1)), enough terms to pass the
-    Poisson-like peak at n ~ y.  Null for df < 1; 1 at x = 0.
+    Below the mean it is one minus the power series of the lower regularised
+    gamma function, above it the continued fraction of the upper one.  Both
+    take a number of terms that depends on ``df`` alone, however large ``x``
+    is.  Null for df < 1; 1 at x = 0.
     """
     a = df.cast("double") / 2.0
     y = x / 2.0
-    n_terms = F.ceil(y + F.lit(12.0) * F.sqrt(y) + F.lit(60.0)).cast("int")
-    lg0 = _lgamma_half_integer(a)
-    start = F.struct(lg0.alias("lg"), F.exp(-y + a * F.log(y) - lg0).alias("s"))
-    acc = F.aggregate(
-        F.sequence(F.lit(1), n_terms), start,
-        lambda st, n: F.struct(
-            (st["lg"] + F.log(a + n)).alias("lg"),
-            (st["s"] + F.exp(-y + (a + n) * F.log(y) - (st["lg"] + F.log(a + n)))).alias("s"),
-        ),
+    front = F.exp(-y + a * F.log(y) - _lgamma_half_integer(a))
+    n_terms = F.ceil(a + F.lit(12.0) * F.sqrt(a) + F.lit(CHI2_TERMS)).cast("int")
+    series = F.aggregate(
+        F.sequence(F.lit(1), n_terms), F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("s")),
+        lambda st, n: F.struct((st["term"] * y / (a + n)).alias("term"), (st["s"] + st["term"] * y / (a + n)).alias("s")),
+    )["s"]
+    fraction = F.aggregate(
+        F.sequence(n_terms, F.lit(1), F.lit(-1)), y + F.lit(2.0) * n_terms + 1 - a,
+        lambda f, k: y + F.lit(2.0) * k - 1 - a - k * (k - a) / f,
     )
-    q = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(1.0) - acc["s"]))
+    q = F.when(y < a + 1, F.lit(1.0) - front * series).otherwise(front * a / fraction)
+    q = F.least(F.lit(1.0), F.greatest(F.lit(0.0), q))
     return (
         F.when(x.isNull() | df.isNull() | (df < 1), F.lit(None).cast("double"))
         .when(x <= 0, F.lit(1.0))

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import json
 import math
-
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param.shared import HasInputCols, HasOutputCol
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ FAMILIES = ("gradient_boosting", "random_forest", "extra_trees")
 SEED = 42
 
 # Search-space parameters that MLlib tree learners cannot express.
-UNSUPPORTED = {"min_samples_split", "max_leaf_nodes", "ccp_alpha", "warm_start"}
+UNSUPPORTED = {"class_weight", "n_iter_no_change", "tol", "validation_fraction", "min_samples_split", "max_leaf_nodes", "ccp_alpha", "warm_start"}
 
 
 def label_indexer(train: DataFrame, label_col: str = "label") -> StringIndexerModel:
@@ -56,6 +57,15 @@ def _feature_subset(value) -> str:
     raise ValueError(f"unsupported max_features {value!r}")
 
 
+def _n_features(value) -> int:
+    """How many of the features a node may look at."""
+    n = len(spec.FEATURE_NAMES)
+    strategy = _feature_subset(value)
+    if strategy in ("all", "sqrt", "log2"):
+        return {"all": n, "sqrt": math.ceil(math.sqrt(n)), "log2": math.ceil(math.log2(n))}[strategy]
+    return max(1, round(float(strategy) * n))
+
+
 def estimator(family: str, params: dict | None = None, n_train_rows: int | None = None,
               parallelism: int = 8, seed: int = SEED):
     """An MLlib classifier on ``features`` / ``_label_idx`` for one family and parameter set."""
@@ -89,22 +99,22 @@ def estimator(family: str, params: dict | None = None, n_train_rows: int | None
             featureSubsetStrategy=_feature_subset(params.get("max_features", "sqrt")), **common,
         )
     if family == "extra_trees":
-        # MLlib has no random split thresholds; the nearest forest draws no bootstrap
-        # sample and splits on a random feature subset over coarse candidate bins.
+        # The columns are random cuts of the features, so a node that draws a few of them
+        # draws random thresholds, one for as many features as it may look at.
         return RandomForestClassifier(
             numTrees=int(params["n_estimators"]), bootstrap=False,
             subsamplingRate=float(params.get("max_samples", 1.0)),
-            featureSubsetStrategy=_feature_subset(params.get("max_features", "sqrt")),
-            maxBins=16, **common,
+            featureSubsetStrategy=str(_n_features(params.get("max_features", "sqrt"))), **{**common, "featuresCol": "cuts"},
         )
     raise ValueError(f"unknown model family {family!r}")
 
 
-# Early stopping of boosting: share of training rows held out, and the least relative gain per round.
-VALIDATION_SHARE = 10
-VALIDATION_TOL = 0.001
 BOOSTING_CHECKPOINT_ROUNDS = 50
 MAX_CLASS_FITS = 16
+# Random cut points of each feature that the nodes of extremely randomised trees choose from.
+CUTS_PER_FEATURE = 32
+# Rows in one partition of a fit; the layout depends on the number of rows alone.
+ROWS_PER_PARTITION = 50_000
 
 
 class ArgMaxMargin(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -123,22 +133,39 @@ class ArgMaxMargin(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadabl
         return dataset.withColumn(self.getOutputCol(), (pos - 1).cast("double"))
 
 
+class RandomCuts(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Whether each chosen feature exceeds each chosen cut point, as a vector of 0 and 1."""
+
+    positions = Param(Params._dummy(), "positions", "feature of each cut", TypeConverters.toListInt)
+    cuts = Param(Params._dummy(), "cuts", "cut points", TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, inputCol=None, outputCol=None, positions=None, cuts=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        values = vector_to_array(F.col(self.getInputCol()))
+        above = F.zip_with(F.lit(self.getOrDefault(self.positions)), F.lit(self.getOrDefault(self.cuts)),
+                           lambda i, cut: (F.get(values, i) > cut).cast("double"))
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(above))
+
+
+def random_cuts(rows: DataFrame, seed: int) -> RandomCuts:
+    """Cut points drawn from the seed, evenly within the range of each feature."""
+    names = spec.FEATURE_NAMES
+    ends = rows.agg(*[F.struct(F.min(c), F.max(c)) for c in names]).first()
+    draw = np.random.RandomState(seed)
+    cuts = [float(x) for low, high in ends for x in draw.uniform(low or 0.0, high or 0.0, CUTS_PER_FEATURE)]
+    return RandomCuts(inputCol="features", outputCol="cuts", cuts=cuts,
+                      positions=[i for i in range(len(names)) for _ in range(CUTS_PER_FEATURE)])
+
+
 def _boosted_one_vs_rest(rows: DataFrame, indexer: StringIndexerModel, params: dict, n_rows: int,
                          parallelism: int, seed: int) -> PipelineModel:
-    """One early-stopping boosted model per class, fitted concurrently, combined by largest margin.
-
-    A tenth of the training rows (by a hash of the row id) is the validation
-    set that stops each model once a round improves its loss by less than
-    ``VALIDATION_TOL`` relative; with too few rows to hold any out, every
-    model runs its full number of rounds.
-    """
+    """One boosted model per class on all rows and for all rounds, fitted concurrently, combined by largest margin."""
     assembler = VectorAssembler(inputCols=spec.FEATURE_NAMES, outputCol="features")
-    data = assembler.transform(indexer.transform(rows)).select(
-        "features", "_label_idx",
-        (F.pmod(F.xxhash64("feature_id"), F.lit(VALIDATION_SHARE)) == 0).alias("_is_val"),
-    ).cache()
-    n_val = data.where("_is_val").count()
-    use_validation = 0 < n_val < n_rows
+    data = assembler.transform(indexer.transform(rows)).select("features", "_label_idx").cache()
     base = estimator("gradient_boosting", params, n_rows, parallelism, seed).getClassifier()
     # Each round is a few small jobs; checkpointing the running predictions every 50 rounds keeps
     # the lineage short for long runs without paying a write every 10.
@@ -147,9 +174,6 @@ def _boosted_one_vs_rest(rows: DataFrame, indexer: StringIndexerModel, params: d
     def fit_one(k: int):
         gbt = base.copy().setLabelCol(f"_y{k}").setRawPredictionCol(f"_raw{k}") \
             .setProbabilityCol(f"_prob{k}").setPredictionCol(f"_p{k}")
-        if use_validation:
-            gbt = gbt.setValidationIndicatorCol("_is_val")
-            gbt.set(gbt.validationTol, VALIDATION_TOL)
         return gbt.fit(data.withColumn(f"_y{k}", (F.col("_label_idx") == k).cast("double")))
 
     classes = range(len(indexer.labels))
@@ -174,22 +198,25 @@ def assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=spec.FEATURE_NAMES, outputCol="features").transform(df)
 
 
-def stable_layout(df: DataFrame, parts: int = 8) -> DataFrame:
+def stable_layout(df: DataFrame, n_rows: int) -> DataFrame:
     """Partition and order rows by id so that a seeded fit sees the same layout every time."""
+    parts = max(8, -(-n_rows // ROWS_PER_PARTITION))
     return df.repartition(parts, "feature_id").sortWithinPartitions("feature_id")
 
 
 def fit(train: DataFrame, family: str, params: dict | None = None, parallelism: int = 8,
         seed: int = SEED) -> PipelineModel:
     """Fit target indexing, vector assembly, the classifier and label decoding on train rows."""
-    rows = stable_layout(complete_rows(train).where(F.col("label").isNotNull()))
-    indexer = label_indexer(rows)
+    rows = complete_rows(train).where(F.col("label").isNotNull())
     n_rows = rows.count()
+    rows = stable_layout(rows, n_rows)
+    indexer = label_indexer(rows)
     if family == "gradient_boosting":
         return _boosted_one_vs_rest(rows, indexer, params, n_rows, parallelism, seed)
     clf = estimator(family, params, n_rows, parallelism, seed)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-    stages = [indexer, VectorAssembler(inputCols=spec.FEATURE_NAMES, outputCol="features"), clf, decode]
+    cuts = [random_cuts(rows, seed)] if family == "extra_trees" else []
+    stages = [indexer, VectorAssembler(inputCols=spec.FEATURE_NAMES, outputCol="features"), *cuts, clf, decode]
     model = Pipeline(stages=stages).fit(rows.cache())
     rows.unpersist()
     return model

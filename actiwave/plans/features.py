@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,26 +42,21 @@ def manifest_from_samples(samples: DataFrame) -> DataFrame:
     return S.assign(files, held, valid)
 
 
-def run_fingerprint(manifest: DataFrame, n: int, fs: float, spec_map: dict | None = None) -> DataFrame:
-    """One row holding the 64-hex run id of a manifest and the featurization parameters.
+def contents_hash(table: DataFrame) -> DataFrame:
+    """One row that depends on a table's distinct rows, but not on their order or copies."""
+    values = [F.col(c) for c in table.columns]
+    rows = table.select(F.xxhash64(*values, *[v.isNull() for v in values]).alias("_h")).distinct()
+    return rows.agg(F.concat_ws(":", F.count("_h"), F.sum(F.col("_h").cast("decimal(38,0)")), F.bit_xor("_h")).alias("_part"))
 
-    The manifest is folded with order-independent 64-bit hashes (two seeds) and
-    its size, so the id needs no global sort; parameters and the spec are
-    hashed alongside.
-    """
+
+def run_fingerprint(tables: list[DataFrame], n: int, fs: float, spec_map: dict | None = None) -> str:
+    """The 64-hex run id of everything a run is made from: the contents of its tables and the featurization parameters."""
     spec_map = spec.DEFAULT_SPEC if spec_map is None else spec_map
     params = f"n={n};fs={fs};spec=" + ";".join(f"{c}:{','.join(str(float(f)) for f in spec_map.get(c, []))}"
                                                   for c in spec.CHANNELS)
-    entry = F.concat_ws("|", F.col("file"), F.col("dataset_group"))
-    folded = manifest.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.bit_xor(F.xxhash64(entry)).alias("_h1"),
-        F.bit_xor(F.xxhash64(F.concat(entry, F.lit("#")))).alias("_h2"),
-    )
-    return folded.select(
-        F.sha2(F.concat_ws(";", F.col("_n").cast("string"), F.col("_h1").cast("string"),
-                           F.col("_h2").cast("string"), F.lit(params)), 256).alias("featurize_id")
-    )
+    parts = [contents_hash(table).withColumn("_i", F.lit(i)) for i, table in enumerate(tables)]
+    found = sorted((row["_i"], row["_part"]) for row in reduce(DataFrame.unionAll, [p.select("_i", "_part") for p in parts]).collect())
+    return hashlib.sha256(";".join([*[part for _, part in found], params]).encode()).hexdigest()
 
 
 def feature_rows(spark: SparkSession, root: str, run_id: str, manifest: DataFrame,
@@ -81,16 +79,18 @@ def build_features(spark: SparkSession, root: str, store_path: str | None = None
     """Featurize every split of the recordings as one run and store it by run and split.
 
     The run id is computed first; an existing run is skipped unless
-    ``overwrite``, which rewrites only that run's partitions.
+    ``overwrite``, which replaces that run as a whole.
     """
     store_path = store_path or fresh_dir(spark, "feature-store")
     samples = read_table(spark, root, "sensor_samples")
     # One row per recording, read twice (run id and row tags): written once to the checkpoint folder.
     manifest = materialise(manifest_from_samples(samples))
-    run_id = run_fingerprint(manifest, n, spec.SAMPLE_RATE_HZ).first()["featurize_id"]
+    inputs = [manifest, samples, read_table(spark, root, "activity_intervals"), read_table(spark, root, "activity_groups")]
+    run_id = run_fingerprint(inputs, n, spec.SAMPLE_RATE_HZ)
+    rows = feature_rows(spark, root, run_id, manifest, n)
     if overwrite or not store.run_exists(spark, store_path, run_id):
-        store.write_run(feature_rows(spark, root, run_id, manifest, n), store_path)
-    stored = spark.read.parquet(store_path).where(F.col("featurize_id") == F.lit(run_id))
+        store.write_run(rows, store_path, run_id)
+    stored = store.read_run(spark, store_path, run_id, rows.schema)
     return stored.select("featurize_id", "file", "dataset_group", "added_datetime", "window_size",
                          "t_index", "label", "label_group", "features")
 

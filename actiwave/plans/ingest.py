@@ -149,7 +149,8 @@ def build_interim_samples(spark: SparkSession, root: str, out: str | None = None
     store_samples(samples.select(*SAMPLE_COLUMNS), out, overwrite)
     keys = recs.select(*REC)
     stored = spark.read.parquet(out).join(keys, REC, "left_semi")
-    return stored.select(*SAMPLE_COLUMNS)
+    # Partition columns are read back with the narrowest type that fits.
+    return stored.select(*[F.col(c).cast("long") if c in REC else c for c in SAMPLE_COLUMNS])
 
 
 _RECS_SQL = """(

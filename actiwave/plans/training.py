@@ -7,6 +7,7 @@ trials concurrently in small batches and log every trial as a row.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -132,6 +133,12 @@ def search_plan(family: str, seed: int, n: int, starting_points: list[dict] | No
     return plan
 
 
+def rows_hash(*tables: DataFrame) -> str:
+    """A short hash of the rows of some tables, whatever their order."""
+    parts = [t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in tables]
+    return hashlib.sha256(repr([tuple(map(str, p)) for p in parts]).encode()).hexdigest()[:16]
+
+
 def holdout_search(spark: SparkSession, train: DataFrame, valid: DataFrame, family: str,
                    seed: int = M.SEED, max_trials: int = MAX_TRIALS, patience: int = PATIENCE,
                    starting_points: list[dict] | None = None, log_dir: str | None = None,
@@ -139,13 +146,16 @@ def holdout_search(spark: SparkSession, train: DataFrame, valid: DataFrame, fami
     """Seeded search minimising minus validation accuracy, stopping after ``patience`` trials without gain.
 
     Trials run ``concurrency`` at a time; the stopping rule is applied in trial
-    order afterwards, so the result equals a one-at-a-time search.  Logged
-    trials of the same search id are reused after a restart.
+    order afterwards, so the result equals a one-at-a-time search.  After a
+    restart, a logged trial is reused if its family, parameters and number are
+    the same and the search id is; by default that names the seed and the
+    exact train and validation rows.
     """
     plan = search_plan(family, seed, max_trials, starting_points)
     log_dir = log_dir or fresh_dir(spark, "trials")
-    search_id = search_id or f"{family}-{seed}"
-    done = logged_trials(spark, log_dir, search_id)
+    search_id = f"{search_id or family}-{seed}-{rows_hash(train, valid)}"
+    done = {n: trial for n, trial in logged_trials(spark, log_dir, search_id).items()
+            if n <= len(plan) and trial[2:4] == (family, M.params_text(plan[n - 1]))}
     train, valid = train.cache(), valid.cache()
 
     def run(i):

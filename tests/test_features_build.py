@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from actiwave import spec
 from actiwave.functions.spectrum import feature_bin, hann_taper
 from actiwave.plans import features, windowing
+from actiwave.sources import store
 from tests.oracle import duck, sf_dir
 
 
@@ -72,3 +73,20 @@ def test_sweep_matches_direct_transform(spark):
             if mags.max() == 0:
                 continue
             assert r.features[j] == pytest.approx(mags[feature_bin(51, f)] / mags.max(), abs=1e-9)
+
+
+def test_run_id_follows_contents_not_order_or_copies(spark):
+    rows = [(i, f"label {i % 3}", None if i % 2 else "note") for i in range(20)]
+    make = lambda r: spark.createDataFrame(r, "interval_idx int, label string, notes string")
+    id_of = lambda r: features.run_fingerprint([make(r)], 151, 50.0)
+    assert id_of(rows) == id_of(rows[::-1] + rows[:5])
+    assert len({id_of(rows), id_of(rows[1:]), id_of([(0, "other", "note"), *rows[1:]]), id_of([(0, None, "label 0"), *rows[1:]])}) == 4
+
+
+def test_overwriting_a_run_removes_its_old_splits(spark):
+    folder = tempfile.mkdtemp(prefix="feature-store-")
+    make = lambda r: spark.createDataFrame(r, "featurize_id string, dataset_group string, x int")
+    store.write_run(make([("r", "train", 1), ("r", "test", 2)]), folder, "r")
+    store.write_run(make([("r", "train", 3)]), folder, "r")
+    assert [(r.dataset_group, r.x) for r in store.read_run(spark, folder, "r", make([]).schema).collect()] == [("train", 3)]
+    assert store.run_exists(spark, folder, "r") and not store.run_exists(spark, folder, "s")
