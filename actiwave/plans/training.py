@@ -188,7 +188,7 @@ def holdout_search(spark: SparkSession, train: DataFrame, valid: DataFrame, fami
     return results
 
 
-def tune_holdout(spark: SparkSession, root: str, family: str = "extra_trees", seed: int = M.SEED,
+def tune_holdout(spark: SparkSession, root: str, family: str = "random_forest", seed: int = M.SEED,
                  starting_points: list[dict] | None = None, log_dir: str | None = None,
                  search_id: str | None = None) -> DataFrame:
     """Trials of a seeded search on the fixed validation split, with the running best accuracy."""
