@@ -134,27 +134,15 @@ def db_spectrum_udf(values: pd.Series) -> pd.Series:
 
 def packet_features_from_channels(*channels: pd.Series) -> pd.Series:
     """65 spec features per packet, each packet at its own length."""
-    n_rows = len(channels[0])
-    entries = spec_entries()
-    names = [c for c, _ in entries]
-    order = {c: i for i, c in enumerate(dict.fromkeys(names))}
+    names = [c for c, _ in spec_entries()]
+    spectra = {c: list(normalised_half_spectra(values)) for c, values in zip(dict.fromkeys(names), channels)}
     out = []
-    for r in range(n_rows):
-        spectra = {}
-        for c_name, idx in order.items():
-            v = channels[idx].iloc[r]
-            spectra[c_name] = None if v is None else normalised_half_spectra(pd.Series([v])).iloc[0]
-        first = channels[0].iloc[r]
+    for row, first in enumerate(channels[0]):
         if first is None:
             out.append(None)
             continue
-        n = len(first)
-        bins = spec_bins(n, shifted_axis=True)
-        feats = []
-        for (c_name, _), k in zip(entries, bins):
-            s = spectra[c_name]
-            feats.append(None if s is None else float(s[k]))
-        out.append(feats)
+        found = [(spectra[c][row], k) for c, k in zip(names, spec_bins(len(first), shifted_axis=True))]
+        out.append([None if s is None else float(s[k]) for s, k in found])
     return pd.Series(out, dtype=object)
 
 

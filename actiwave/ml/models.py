@@ -29,8 +29,10 @@ from actiwave import spec
 FAMILIES = ("gradient_boosting", "random_forest", "extra_trees")
 SEED = 42
 
-# Search-space parameters that MLlib tree learners cannot express.
-UNSUPPORTED = {"class_weight", "n_iter_no_change", "tol", "validation_fraction", "min_samples_split", "max_leaf_nodes", "ccp_alpha", "warm_start"}
+# Parameters that every family takes, and those of single families.
+SHARED_PARAMS = {"n_estimators", "max_depth", "max_features", "min_samples_leaf", "min_weight_fraction_leaf",
+                 "min_impurity_decrease", "class_weight"}
+OWN_PARAMS = {"gradient_boosting": {"learning_rate", "subsample"}, "random_forest": {"max_samples"}, "extra_trees": {"max_samples"}}
 
 
 def label_indexer(train: DataFrame, label_col: str = "label") -> StringIndexerModel:
@@ -70,10 +72,12 @@ def estimator(family: str, params: dict | None = None, n_train_rows: int | None
               parallelism: int = 8, seed: int = SEED):
     """An MLlib classifier on ``features`` / ``_label_idx`` for one family and parameter set."""
     params = {**default_params(family), **(params or {})}
-    bad = UNSUPPORTED & set(params)
+    bad = set(params) - SHARED_PARAMS - OWN_PARAMS[family]
     if bad:
-        raise ValueError(f"parameters without an MLlib equivalent: {sorted(bad)}")
+        raise ValueError(f"parameters that {family} doesn't support: {sorted(bad)}")
     common = {"featuresCol": "features", "labelCol": "_label_idx", "seed": seed}
+    if params.get("class_weight") is not None:
+        common["weightCol"] = "class_weight"
     depth = int(params.get("max_depth") or 5)
     leaf = params.get("min_samples_leaf", 1)
     if isinstance(leaf, float) and leaf < 1:
@@ -151,6 +155,35 @@ class RandomCuts(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return dataset.withColumn(self.getOutputCol(), array_to_vector(above))
 
 
+class ClassWeights(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """The weight of each row's class; null for classes without one."""
+
+    classes = Param(Params._dummy(), "classes", "class names", TypeConverters.toListString)
+    weights = Param(Params._dummy(), "weights", "weight of each class", TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, inputCol=None, outputCol=None, classes=None, weights=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        at = F.array_position(F.lit(self.getOrDefault(self.classes)), F.col(self.getInputCol()))
+        return dataset.withColumn(self.getOutputCol(), F.get(F.lit(self.getOrDefault(self.weights)), at - 1))
+
+
+def class_weights(rows: DataFrame, target: str, setting: str | dict[str, float]) -> ClassWeights:
+    """Weights by class: "balanced" gives all classes the same total, a dictionary names weights (1 for the others)."""
+    counts = {row[target]: row["count"] for row in rows.groupBy(target).count().collect()}
+    if setting == "balanced":
+        weights = {name: sum(counts.values()) / (len(counts) * n) for name, n in counts.items()}
+    elif isinstance(setting, dict):
+        weights = {name: float(setting.get(name, 1.0)) for name in counts}
+    else:
+        raise ValueError(f"unsupported class_weight {setting!r}")
+    names = sorted(weights)
+    return ClassWeights(inputCol=target, outputCol="class_weight", classes=names, weights=[weights[name] for name in names])
+
+
 def random_cuts(rows: DataFrame, seed: int) -> RandomCuts:
     """Cut points drawn from the seed, evenly within the range of each feature."""
     names = spec.FEATURE_NAMES
@@ -161,11 +194,13 @@ def random_cuts(rows: DataFrame, seed: int) -> RandomCuts:
                       positions=[i for i in range(len(names)) for _ in range(CUTS_PER_FEATURE)])
 
 
-def _boosted_one_vs_rest(rows: DataFrame, indexer: StringIndexerModel, params: dict, n_rows: int,
-                         parallelism: int, seed: int) -> PipelineModel:
+def _boosted_one_vs_rest(rows: DataFrame, indexer: StringIndexerModel, weighting: list[ClassWeights], params: dict,
+                         n_rows: int, parallelism: int, seed: int) -> PipelineModel:
     """One boosted model per class on all rows and for all rounds, fitted concurrently, combined by largest margin."""
     assembler = VectorAssembler(inputCols=spec.FEATURE_NAMES, outputCol="features")
-    data = assembler.transform(indexer.transform(rows)).select("features", "_label_idx").cache()
+    weighted = weighting[0].transform(rows) if weighting else rows
+    data = assembler.transform(indexer.transform(weighted)).select(
+        "features", "_label_idx", *(["class_weight"] if weighting else [])).cache()
     base = estimator("gradient_boosting", params, n_rows, parallelism, seed).getClassifier()
     # Each round is a few small jobs; checkpointing the running predictions every 50 rounds keeps
     # the lineage short for long runs without paying a write every 10.
@@ -183,7 +218,7 @@ def _boosted_one_vs_rest(rows: DataFrame, indexer: StringIndexerModel, params: d
     data.unpersist()
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
     combine = ArgMaxMargin(inputCols=[f"_raw{k}" for k in classes], outputCol="prediction")
-    return PipelineModel(stages=[indexer, assembler, *models, combine, decode])
+    return PipelineModel(stages=[indexer, *weighting, assembler, *models, combine, decode])
 
 
 def complete_rows(wf: DataFrame) -> DataFrame:
@@ -205,28 +240,39 @@ def stable_layout(df: DataFrame, n_rows: int) -> DataFrame:
 
 
 def fit(train: DataFrame, family: str, params: dict | None = None, parallelism: int = 8,
-        seed: int = SEED) -> PipelineModel:
-    """Fit target indexing, vector assembly, the classifier and label decoding on train rows."""
-    rows = complete_rows(train).where(F.col("label").isNotNull())
+        seed: int = SEED, target: str = "label") -> PipelineModel:
+    """Fit target indexing, class weights, vector assembly, the classifier and label decoding on train rows.
+
+    The saved model keeps its target column and, if ``params`` has a
+    ``class_weight``, the weight of each class.
+    """
+    rows = complete_rows(train).where(F.col(target).isNotNull())
     n_rows = rows.count()
     rows = stable_layout(rows, n_rows)
-    indexer = label_indexer(rows)
-    if family == "gradient_boosting":
-        return _boosted_one_vs_rest(rows, indexer, params, n_rows, parallelism, seed)
     clf = estimator(family, params, n_rows, parallelism, seed)
+    indexer = label_indexer(rows, target)
+    setting = (params or {}).get("class_weight")
+    weighting = [] if setting is None else [class_weights(rows, target, setting)]
+    if family == "gradient_boosting":
+        return _boosted_one_vs_rest(rows, indexer, weighting, params, n_rows, parallelism, seed)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
     cuts = [random_cuts(rows, seed)] if family == "extra_trees" else []
-    stages = [indexer, VectorAssembler(inputCols=spec.FEATURE_NAMES, outputCol="features"), *cuts, clf, decode]
+    stages = [indexer, *weighting, VectorAssembler(inputCols=spec.FEATURE_NAMES, outputCol="features"), *cuts, clf, decode]
     model = Pipeline(stages=stages).fit(rows.cache())
     rows.unpersist()
     return model
 
 
+def target_of(model: PipelineModel) -> str:
+    """The column that a fitted model predicts."""
+    return model.stages[0].getInputCol()
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Predicted labels for complete rows (the target may be absent or unseen)."""
     rows = complete_rows(rows)
-    if "label" not in rows.columns:
-        rows = rows.withColumn("label", F.lit(None).cast("string"))
+    if target_of(model) not in rows.columns:
+        rows = rows.withColumn(target_of(model), F.lit(None).cast("string"))
     return model.transform(rows)
 
 

@@ -425,3 +425,37 @@ def select_frequencies(spark: SparkSession, root: str, manifest: DataFrame | Non
     names = F.transform("freqs", lambda f: F.concat_ws("_", F.col("channel"), f.cast("long").cast("string")))
     return result.select("channel", "freqs", "n_freqs", names.alias("feature_names"))
 
+
+def select_frequencies_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Choose the feature spec and say which recordings it was chosen from.
+
+    One row for each recording that has samples, with the splits that the
+    latest featurization run recorded for its file; those with ``train`` among
+    them are ``selected``.
+    """
+    from actiwave.plans.features import latest_run, of_run, recording_file_name
+
+    wf = read_table(spark, root, "window_features")
+    splits = of_run(wf, latest_run(wf)).groupBy("file").agg(F.sort_array(F.collect_set("dataset_group")).alias("splits"))
+    recordings = read_table(spark, root, "sensor_samples").select(*REC).distinct().withColumn(
+        "file", recording_file_name(*map(F.col, REC)))
+    ensure_checkpoint_dir(spark)
+    manifest = recordings.join(splits, "file", "left").select(
+        *REC, "file", F.coalesce("splits", F.array().cast("array<string>")).alias("splits"),
+        F.coalesce(F.array_contains("splits", "train"), F.lit(False)).alias("selected")).checkpoint()
+    select_frequencies(spark, root, manifest.where("selected").withColumn("dataset_group", F.lit("train")), out)
+    return manifest
+
+
+SELECT_FREQUENCIES_MANIFEST_SQL = """
+WITH run AS (SELECT arg_max(featurize_id, (added_datetime, featurize_id)) AS id FROM window_features WHERE window_size = 151),
+recordings AS (
+  SELECT DISTINCT file_id, subject_id, data_id,
+    'fileID' || file_id || '_subjID' || subject_id || '_dataID' || data_id || '.parquet' AS file FROM sensor_samples),
+stored AS (
+  SELECT file, list_sort(list(DISTINCT dataset_group)) AS splits FROM window_features
+  WHERE featurize_id = (SELECT id FROM run) GROUP BY file)
+SELECT file_id, subject_id, data_id, file, coalesce(splits, []::VARCHAR[]) AS splits,
+  coalesce(list_contains(splits, 'train'), false) AS selected
+FROM recordings LEFT JOIN stored USING (file)
+"""

@@ -13,6 +13,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -73,6 +74,21 @@ def train_extra_trees(spark: SparkSession, root: str) -> DataFrame:
     return train_family(spark, root, "extra_trees")
 
 
+def train_group_balanced(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Random forest of the activity group with balanced class weights, predicting the test split.
+
+    Rare groups count as much as common ones.  The fitted model is saved in
+    ``out`` with its target and weights, and the predictions are the saved
+    model's.  ``group_weight`` is null for groups that the train split lacks.
+    """
+    rows = run_splits(spark, root).where(F.col("label_group").isNotNull())
+    path = (out or fresh_dir(spark, "models")).rstrip("/") + "/group-forest"
+    M.fit(split(rows, "train"), "random_forest", {"class_weight": "balanced"}, target="label_group").write().save(path)
+    return M.predict(PipelineModel.load(path), split(rows, "test")).select(
+        "feature_id", "label_group", F.col("predicted_label").alias("predicted_group"),
+        (F.col("predicted_label") == F.col("label_group")).alias("correct"), F.col("class_weight").alias("group_weight"))
+
+
 def log_trials(spark: SparkSession, rows: list[tuple], log_dir: str) -> None:
     spark.createDataFrame(rows, TRIAL_SCHEMA).write.mode("append").parquet(log_dir)
 

@@ -2,12 +2,16 @@
 
 import random
 import tempfile
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from actiwave import spec
 from actiwave.ml import models as M
+from actiwave.plans import training
+from tests.oracle import sf_dir
 
 
 def _rows(spark, n=90, seed=3):
@@ -44,6 +48,41 @@ def test_family_learns_and_reloads(spark, family, params):
 def test_unsupported_parameter_is_rejected():
     with pytest.raises(ValueError):
         M.estimator("random_forest", {"ccp_alpha": 0.1})
+    with pytest.raises(ValueError):
+        M.estimator("random_forest", {"learning_rate": 0.1})
+
+
+@pytest.mark.parametrize("family", M.FAMILIES)
+def test_class_weights_change_the_fit(spark, family):
+    """Two classes that the features can't tell apart: the heavier one is predicted."""
+    rows = _rows(spark, n=60).withColumns({c: F.lit(0.5) for c in spec.FEATURE_NAMES}).withColumn(
+        "label_group", F.when(F.col("feature_id") % 4 == 0, "rare").otherwise("common")).drop("label")
+
+    def predicted(weights):
+        model = M.fit(rows, family, {"n_estimators": 3, "class_weight": weights}, target="label_group")
+        assert M.target_of(model) == "label_group"
+        return {r.predicted_label for r in M.predict(model, rows.drop("label_group")).select("predicted_label").collect()}
+
+    assert predicted(None) == {"common"}
+    assert predicted({"rare": 20.0}) == {"rare"}
+
+
+def test_balanced_group_forest(spark):
+    out = tempfile.mkdtemp(prefix="group-model-")
+    root = sf_dir("sf0.01")
+    found = training.train_group_balanced(spark, root, out).collect()
+    rows = training.run_splits(spark, root).where("label_group is not null")
+    train = Counter(r[0] for r in training.split(rows, "train").select("label_group").collect())
+    assert len(found) == training.split(rows, "test").count() > 0
+    recalls = defaultdict(list)
+    for row in found:
+        assert row.predicted_group in train and row.correct == (row.predicted_group == row.label_group)
+        weight = train.total() / (len(train) * train[row.label_group]) if row.label_group in train else None
+        assert row.group_weight == pytest.approx(weight)
+        recalls[row.label_group].append(row.correct)
+    if train.total() >= 100:
+        assert sum(sum(hits) / len(hits) for hits in recalls.values()) / len(recalls) >= 1 / len(recalls)
+    assert M.target_of(PipelineModel.load(out + "/group-forest")) == "label_group"
 
 
 def test_grid_search_ranks_every_candidate(spark):

@@ -21,6 +21,7 @@ CASES = [
     (S.top_frequencies, S.TOP_FREQUENCIES_SQL),
     (S.feature_spec, S.FEATURE_SPEC_SQL),
     (S.label_coverage, S.LABEL_COVERAGE_SQL),
+    (S.select_frequencies_manifest, S.SELECT_FREQUENCIES_MANIFEST_SQL),
 ]
 
 
