@@ -20,8 +20,9 @@ class Limits:
     A line is boilerplate of its host if it occurs in more than
     ``max_documents`` unlike documents there.  Copies of one text mustn't
     condemn each other, so documents count once per text, and unlike ones must
-    make up ``min_unlike`` of these: near copies mostly share their smallest
-    word hash and so count as alike.
+    make up ``min_unlike`` of these: near copies mostly share the smallest
+    hash of their windows of ``WINDOW`` words and so count as alike.  Unlike
+    documents rarely share it, however many and however long they are.
     """
 
     min_words: int = 10
@@ -64,7 +65,7 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "doc_id", "host", "content", F.col("n_words").cast("long"), F.col("word_chars").cast("long"), F.col("n_symbols").cast("long"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(_repeated_words(F.col("words"), F.col("ordered")), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("kind"),
+        F.coalesce(F.array_min("windows"), "content").alias("kind"),
         F.transform(normal, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.size(F.split(line, " ")).alias("words"))).alias("lines"))
 
 

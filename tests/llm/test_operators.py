@@ -126,6 +126,13 @@ def test_boilerplate_depletes_a_document_but_copies_do_not(spark):
     assert [i for i, (k,) in kept.items() if not k] == [100]
 
 
+def test_boilerplate_is_found_among_thousands_of_long_documents(spark):
+    line = "Home Products About Contact Press Careers Help Terms Privacy Cookies Imprint"
+    rows = [(i, prose(1000 + i, 300) + f"\n{line}", "a") for i in range(3000)] + [(5000, f"{line}\n{line.upper()}", "a")]
+    kept = result(line_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")), "kept")
+    assert [i for i, (k,) in kept.items() if not k] == [5000]
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 
