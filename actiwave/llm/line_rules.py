@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,11 +43,29 @@ def _repeated_words(words: Column, ordered: Column) -> Column:
     return covered["n"]
 
 
+def _text(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+
+
+def _host(host_col: str) -> Column:
+    return F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+
+
+def _normal(line: Column) -> Column:
+    """A line as it is compared: in lower case, with digits and white space as one space."""
+    return F.trim(F.regexp_replace(F.lower(line), "[ \t-\r0-9]+", " "))
+
+
+def _key(doc_id: Column, host: Column, content: Column) -> Column:
+    """What tells documents apart; as a struct, it also matches where the id is null."""
+    return F.struct(doc_id.alias("doc_id"), host.alias("host"), content.alias("content"))
+
+
 def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Per document: its counts, and the hash and word count of each distinct normalised line."""
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    text = _text(text_col)
     split = docs.select(
-        F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), text.alias("text"),
+        F.col(id_col).alias("doc_id"), _host(host_col).alias("host"), text.alias("text"),
         F.array_remove(F.split(text, SPACE), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \t-\r]")).alias("lines"))
     hashed = split.select(
@@ -60,7 +79,7 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ordered = hashed.withColumn("ordered", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
         F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
-    normal = F.transform("lines", lambda line: F.trim(F.regexp_replace(F.lower(line), "[ \t-\r0-9]+", " ")))
+    normal = F.transform("lines", _normal)
     return ordered.select(
         "doc_id", "host", "content", F.col("n_words").cast("long"), F.col("word_chars").cast("long"), F.col("n_symbols").cast("long"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -70,12 +89,14 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def quality_rules(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text",
-                  host_col: str = "source") -> DataFrame:
-    """Judge every document by its own repetition and by what is left without its host's boilerplate lines.
+                  host_col: str = "source", carry: Sequence[str] = ()) -> DataFrame:
+    """Remove the boilerplate lines of each host, and judge every document by its repetition and by what is left.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``n_boilerplate_words``,
-    ``base_failed`` and ``kept``.
+    ``base_failed``, ``kept`` and ``text``, which is the text without its
+    boilerplate lines; the measures are those of the whole text.  The columns
+    named in ``carry`` follow as fields of the struct ``carried``.
 
     Lines are compared in lower case, with digits and white space as one
     space, through 64-bit hashes.  The documents of each (host, line) are
@@ -85,8 +106,8 @@ def quality_rules(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc
     boilerplate lines.
 
     Null and empty texts have no words and fail.  A null host is a host of
-    its own.  A repeated row is judged as often as it occurs.  Other columns
-    are ignored.
+    its own.  A repeated row is judged as often as it occurs.  Documents are
+    read twice, so that texts are moved only once, to meet their judgement.
     """
     measured = saved(text_measures(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()), "measures")
     lines = measured.select("row", "host", "content", "kind", F.explode("lines").alias("line")).select(
@@ -95,11 +116,19 @@ def quality_rules(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc
         lines.groupBy("host", "line").agg(F.countDistinct("kind").alias("unlike"), F.countDistinct("content").alias("texts"))
         .where((F.col("unlike") > limits.max_documents) & (F.col("unlike") >= limits.min_unlike * F.col("texts")))
         .select("host", "line"), "boilerplate")
-    removed = lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_boilerplate_words"))
+    removed = lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(
+        F.sum("words").alias("n_boilerplate_words"), F.collect_set("line").alias("removed"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     judged = measured.join(removed, "row", "left").fillna(0, ["n_boilerplate_words"]).withColumn(
         "base_failed", (F.col("n_words") < limits.min_words)
-        | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")))
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words", "base_failed",
-        (~F.col("base_failed") & (left >= limits.min_left_share * F.col("n_words"))).alias("kept"))
+        | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))).select(
+        _key(F.col("doc_id"), F.col("host"), F.col("content")).alias("key"),
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words", "base_failed",
+        (~F.col("base_failed") & (left >= limits.min_left_share * F.col("n_words"))).alias("kept"), "removed").dropDuplicates(["key"])
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    texts = docs.select(_key(F.col(id_col), _host(host_col), F.xxhash64(_text(text_col))).alias("key"), F.col(text_col).cast("string").alias("text"), *carried)
+    others = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("removed", F.xxhash64(_normal(line))))
+    return texts.join(judged, "key").select(
+        "key.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words", "base_failed", "kept",
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(others, "\n")).alias("text"),
+        *(["carried"] if carry else []))

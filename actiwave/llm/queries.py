@@ -53,7 +53,7 @@ def token_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
-    """Repetition measures of every document and whether the quality rules keep it."""
+    """Repetition measures of every document, whether the quality rules keep it, and its text without boilerplate lines."""
     return line_rules.quality_rules(read_table(spark, tables, "documents"))
 
 

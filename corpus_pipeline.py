@@ -1,8 +1,9 @@
 """From raw documents to token files: the stages of preparing a training corpus, in order.
 
 Every stage takes the documents that the one before it kept and returns those
-that it keeps, with all their columns; the last one writes them as token ids
-and returns where each document went.
+that it keeps, with all their columns; the first one also removes boilerplate
+lines from their texts.  The last one writes them as token ids and returns
+where each document went.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ def _keep(docs: DataFrame, decide: Callable[[DataFrame, str], DataFrame], how: s
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that repeat themselves, are too short, or consist of their host's boilerplate."""
-    return _keep(docs, lambda keyed, key: line_rules.quality_rules(keyed, id_col=key).where("kept")).select(*docs.columns)
+    """Drop documents that repeat themselves, are too short, or consist of their host's boilerplate; cut its lines from the others."""
+    kept = line_rules.quality_rules(docs, carry=[c for c in docs.columns if c != "text"]).where("kept")
+    return kept.select(*[F.col("text") if c == "text" else F.col("carried")[c].alias(c) for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

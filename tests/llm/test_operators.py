@@ -133,6 +133,18 @@ def test_boilerplate_is_found_among_thousands_of_long_documents(spark):
     assert [i for i, (k,) in kept.items() if not k] == [5000]
 
 
+def test_boilerplate_lines_are_removed_from_texts(spark):
+    line = "Home Products About Contact Press Careers Help Terms Privacy Cookies Imprint"
+    rows = [(i if i else None, f"{prose(3000 + i, 80)}\n\n{line} {i}\n {prose(6000 + i, 80)}\n", "a", i) for i in range(150)]
+    rows += [(500, f"{prose(1, 40)}\n{line}", "b", 500), rows[7]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int")
+    expected = sorted((row, text.replace(f"{line} {row}\n", "")) for _, text, _, row in rows)
+    assert sorted((r["carried"]["row"], r["text"]) for r in line_rules.quality_rules(docs, carry=["row"]).collect()) == expected
+    passed_on = corpus_pipeline.quality(spark, docs, "")
+    assert passed_on.columns == docs.columns
+    assert sorted((r["row"], r["text"]) for r in passed_on.collect()) == expected
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 
