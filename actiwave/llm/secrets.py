@@ -20,14 +20,18 @@ KNOWN = (
 )
 KINDS = [kind for kind, *_ in KNOWN] + ["random"]
 SHORTEST = 16
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+#: An equals sign belongs to a string only as padding at its end, so that in NAME=value the value stands by itself.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?" % SHORTEST)
 #: Encodings by size; a string is tested for the first one that has all its characters.
 ENCODINGS = (
     "0123456789abcdef",
     "0123456789ABCDEF",
+    "abcdefghijklmnopqrstuvwxyz",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "0123456789abcdefghijklmnopqrstuvwxyz",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz-_",
@@ -81,13 +85,16 @@ def surprise(string: str) -> int:
 
     The likelihood ratio of random to written characters exceeds t with a
     chance of at most 1/t if the string was written, so its inverse is a valid
-    p-value at any length: short strings can't reach a small one.
+    p-value at any length: short strings can't reach a small one.  A word all
+    in capitals is compared with written text in capitals.  Digits alone are
+    taken for numbers.
     """
     bare = string.rstrip("=")
     alphabet = next((x for x in ENCODINGS if not set(bare) - set(x)), None)
-    if alphabet is None or len(bare) < SHORTEST or bare.isalpha() or bare.isdigit():
+    if alphabet is None or len(bare) < SHORTEST or bare.isdigit():
         return 0
-    ratio = -len(bare) * math.log(len(alphabet)) - sum(map(_LOGS.__getitem__, bare))
+    written = bare.lower() if bare.isalpha() and bare.isupper() else bare
+    ratio = -len(bare) * math.log(len(alphabet)) - sum(map(_LOGS.__getitem__, written))
     digits = min(int(ratio / math.log(10)), MOST_DIGITS)
     if digits < 1 or not looks_random(np.array([alphabet.index(c) for c in bare]), len(alphabet)):
         return 0
@@ -113,7 +120,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, id_col: str = "doc_
 
     Known forms are assignments to names like ``password``, access keys, and
     long hexadecimal strings.  Any other string of ``SHORTEST`` or more
-    encoding characters is tested for randomness.  Over the whole corpus, and
+    encoding characters, but not of digits alone, is tested for randomness.  Over the whole corpus, and
     within each band of lengths, the Benjamini-Hochberg rule then keeps as
     many as possible with at most ``false_share`` expected to be written text.
     Only a histogram of p-values, at most ``MOST_DIGITS`` + 1 rows a band,

@@ -106,6 +106,19 @@ def test_secrets_are_found_and_prose_is_not(spark):
     assert not any(found[i]["known"] or found[i]["random"] for i in (102, 103, 104))
 
 
+def test_assigned_values_and_keys_of_letters_are_tested(spark):
+    draw = random.Random(6)  # all credentials here are made up for the test
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    rows = [(i, "AWS_SECRET_ACCESS_KEY=" + "".join(draw.choice(letters + "0123456789+/") for _ in range(40))) for i in range(20)]
+    rows += [(100 + i, "see " + "".join(draw.choice(letters) for _ in range(40)) + "== there") for i in range(20)]
+    rows += [(200, "INTERNATIONALISATION RESPONSIBILITIES internationalisation getElementsByTagNameList NAME_OF_THE_SETTING=internationalisation " * 5)]
+    found = result(secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")), "random")
+    spans = {i: [(s["start"], s["end"]) for s in random_ones] for i, (random_ones,) in found.items()}
+    assert sum(spans[i] == [(22, 62)] for i in range(20)) >= 17
+    assert sum(spans[100 + i] == [(4, 46)] for i in range(20)) >= 17
+    assert spans[200] == []
+
+
 def test_quality_measures_match_brute_force(docs, texts):
     expected = {}
     for i, text in texts.items():
