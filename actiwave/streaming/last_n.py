@@ -1,84 +1,26 @@
-"""The monitor's last-N window over a stream of logged requests.
+"""The monitor's last-N window and its throttled evaluations over a stream of logged requests.
 
 Per dataset, requests are ordered by (receive time, request id) and every
 request from the N-th on closes a window of the N latest.  Requests can be
 logged late; a late request takes its place by receive time, so every window
-from its position on changes and is emitted again.  Rows are sealed once the
-event-time watermark has passed their receive time by the lateness bound;
-the state keeps the unsealed rows plus the last N-1 sealed ids (to close
-windows that straddle the sealed boundary), so it is bounded by the lateness
-horizon.  Readers take the latest version of each (dataset, position).
+and evaluation from its time on may change.  Requests are therefore stored as
+they arrive, and each batch recuts what it may change from the stored ones
+with the ranking of the batch jobs.  Readers take the latest version of each
+row; late or repeated requests of any age then give the same result as one
+batch over everything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from actiwave.operators.monitor import last_n_windows, request_positions, throttled_evaluations
 from actiwave.streaming.jobs import run, write_batch
 
-LATENESS = "2 hours"
-LATENESS_MS = 3_600_000
-
-OUTPUT_SCHEMA = "dataset_name string, end_request_id long, position long, window_request_ids array<long>"
-# Receive times are kept in microseconds, the resolution of the batch ordering.
-STATE_SCHEMA = ("times array<long>, ids array<long>, tail array<long>, base long, "
-                "sealed_time long, sealed_id long, dropped long")
-
-
-def last_n_state_function(n: int = 6, lateness_ms: int = LATENESS_MS):
-    """The per-dataset state function for ``applyInPandasWithState``."""
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            times, ids, tail, base, sealed_time, sealed_id, dropped = state.get
-            buf = pd.DataFrame({"t": list(times), "request_id": list(ids)})
-            tail = list(tail)
-        else:
-            buf = pd.DataFrame({"t": pd.Series(dtype="int64"), "request_id": pd.Series(dtype="int64")})
-            tail, base, sealed_time, sealed_id, dropped = [], 0, None, None, 0
-        stamps = pd.to_datetime(new["received_at"], utc=True)
-        new = pd.DataFrame({
-            "t": ((stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).astype("int64"),
-            "request_id": new["request_id"].astype("int64"),
-        }).drop_duplicates("request_id")
-        new = new[~new["request_id"].isin(set(buf["request_id"]))]
-        if sealed_time is not None and len(new):
-            behind = (new["t"] < sealed_time) | ((new["t"] == sealed_time) & (new["request_id"] <= sealed_id))
-            dropped += int(behind.sum())
-            new = new[~behind]
-        parts = [p for p in (buf.assign(_new=False), new.assign(_new=True)) if len(p)]
-        merged = (pd.concat(parts, ignore_index=True) if parts else new.assign(_new=True)).sort_values(
-            ["t", "request_id"], kind="mergesort").reset_index(drop=True)
-        fresh = merged.index[merged["_new"].astype(bool)]
-        dirty_from = int(fresh[0]) if len(fresh) else len(merged)
-        seq = tail + merged["request_id"].tolist()
-        out = []
-        for j in range(dirty_from, len(merged)):
-            position = base + j + 1
-            end = len(tail) + j + 1
-            if position >= n and end >= n:
-                out.append((key[0], int(seq[end - 1]), int(position), [int(x) for x in seq[end - n:end]]))
-        watermark = state.getCurrentWatermarkMs()
-        sealed = 0
-        while sealed < len(merged) and int(merged["t"].iloc[sealed]) + lateness_ms * 1000 <= watermark * 1000:
-            sealed += 1
-        if sealed:
-            edge = merged.iloc[sealed - 1]
-            sealed_time, sealed_id = int(edge["t"]), int(edge["request_id"])
-            tail = (tail + merged["request_id"].iloc[:sealed].astype("int64").tolist())[-(n - 1):] if n > 1 else []
-        rest = merged.iloc[sealed:]
-        state.update((rest["t"].astype("int64").tolist(), rest["request_id"].astype("int64").tolist(), tail,
-                      base + sealed, sealed_time, sealed_id, dropped))
-        if out:
-            yield pd.DataFrame(out, columns=["dataset_name", "end_request_id", "position", "window_request_ids"])
-
-    return step
+INPUT_COLUMNS = ["dataset_name", "request_id", "received_at"]
 
 
 def read_requests(spark: SparkSession, source_dir: str, schema, file_pattern: str = "*.parquet",
@@ -89,19 +31,42 @@ def read_requests(spark: SparkSession, source_dir: str, schema, file_pattern: st
     return reader.parquet(source_dir)
 
 
+def _run_recut(spark: SparkSession, requests: DataFrame, out: str, name: str,
+               recut: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Store each batch in ``out/requests`` and write what ``recut`` makes of it to ``out/name``.
+
+    ``recut`` gets the positioned requests so far of the datasets that the
+    batch belongs to, and per dataset the earliest time in the batch.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = batch.persist()
+        write_batch(new, f"{out}/requests", batch_id)
+        if not new.isEmpty():
+            since = new.groupBy("dataset_name").agg(F.min("received_at").alias("_since"))
+            stored = spark.read.parquet(f"{out}/requests").where(F.col("batch_id") <= batch_id).select(*INPUT_COLUMNS)
+            touched = stored.join(since, "dataset_name", "left_semi").dropDuplicates(["request_id"])
+            write_batch(recut(request_positions(touched), since), f"{out}/{name}", batch_id)
+        new.unpersist()
+
+    run(requests.select(*INPUT_COLUMNS).writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+
+
+def _timed_windows(positioned: DataFrame, n: int) -> DataFrame:
+    """The last-n windows with the receive time ``t`` of the request that closes each."""
+    ends = positioned.select("dataset_name", F.col("request_id").alias("end_request_id"), F.col("received_at").alias("t"))
+    return last_n_windows(positioned, n).join(ends, ["dataset_name", "end_request_id"])
+
+
 def run_last_n(spark: SparkSession, source_dir: str, out: str, schema, n: int = 6, file_pattern: str = "*.parquet",
-               max_files_per_trigger: int | None = None, lateness: str = LATENESS,
-               lateness_ms: int = LATENESS_MS) -> None:
+               max_files_per_trigger: int | None = None) -> None:
     """Maintain the last-n windows of a request stream in ``out/windows`` (one partition per batch)."""
-    requests = read_requests(spark, source_dir, schema, file_pattern, max_files_per_trigger).select(
-        "dataset_name", "request_id", "received_at").withWatermark("received_at", lateness)
-    windows = requests.dropDuplicatesWithinWatermark(["request_id"]).groupBy("dataset_name").applyInPandasWithState(
-        last_n_state_function(n, lateness_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/windows", batch_id)
+    def recut(positioned: DataFrame, since: DataFrame) -> DataFrame:
+        return _timed_windows(positioned, n).join(since, "dataset_name").where("t >= _since").select(
+            "dataset_name", "end_request_id", F.col("position").cast("long").alias("position"), "window_request_ids")
 
-    run(windows.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    _run_recut(spark, read_requests(spark, source_dir, schema, file_pattern, max_files_per_trigger), out, "windows", recut)
 
 
 def latest_windows(spark: SparkSession, out: str) -> DataFrame:
@@ -112,85 +77,21 @@ def latest_windows(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("dataset_name", "_v.end_request_id", "position", "_v.window_request_ids")
 
 
-THROTTLE_SCHEMA = "dataset_name string, eval_no long, end_request_id long, eval_us long, n_evals long"
-THROTTLE_STATE = ("times array<long>, ids array<long>, base long, sealed_evals long, last_eval_us long, "
-                  "sealed_time long, sealed_id long")
-
-
-def throttle_state_function(n: int = 6, period_ms: int = 3000, lateness_ms: int = LATENESS_MS):
-    """Per dataset: evaluations at most once per period while the n-row window is full.
+def run_throttle(spark: SparkSession, source_dir: str, out: str, schema, n: int = 6, period_s: float = 3.0,
+                 file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
+    """Maintain the throttled evaluations of a request stream in ``out/evaluations``.
 
-    Evaluations at sealed positions are final.  The chain after the last
-    sealed evaluation is recomputed over the unsealed rows each time the
-    dataset receives rows and emitted whole, with the total evaluation count,
-    so a late request that moves or removes later evaluations is reflected.
+    Evaluations come with their dataset's total count, so that a late request
+    that leaves fewer of them is reflected.
     """
 
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            times, ids, base, sealed_evals, last_eval, sealed_time, sealed_id = state.get
-            buf = pd.DataFrame({"t": list(times), "request_id": list(ids)})
-        else:
-            buf = pd.DataFrame({"t": pd.Series(dtype="int64"), "request_id": pd.Series(dtype="int64")})
-            base, sealed_evals, last_eval, sealed_time, sealed_id = 0, 0, None, None, None
-        stamps = pd.to_datetime(new["received_at"], utc=True)
-        new = pd.DataFrame({
-            "t": ((stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)).astype("int64"),
-            "request_id": new["request_id"].astype("int64"),
-        }).drop_duplicates("request_id")
-        new = new[~new["request_id"].isin(set(buf["request_id"]))]
-        if sealed_time is not None and len(new):
-            behind = (new["t"] < sealed_time) | ((new["t"] == sealed_time) & (new["request_id"] <= sealed_id))
-            new = new[~behind]
-        parts = [p for p in (buf, new) if len(p)]
-        merged = (pd.concat(parts, ignore_index=True) if parts else new).sort_values(
-            ["t", "request_id"], kind="mergesort").reset_index(drop=True)
-        evals = []
-        previous = last_eval
-        for j in range(len(merged)):
-            if base + j + 1 < n:
-                continue
-            t = int(merged["t"].iloc[j])
-            if previous is None or t >= previous + period_ms * 1000:
-                evals.append((j, t))
-                previous = t
-        watermark = state.getCurrentWatermarkMs()
-        sealed = 0
-        while sealed < len(merged) and int(merged["t"].iloc[sealed]) + lateness_ms * 1000 <= watermark * 1000:
-            sealed += 1
-        final = [e for e in evals if e[0] < sealed]
-        total = sealed_evals + len(evals)
-        out = [(key[0], sealed_evals + k + 1, int(merged["request_id"].iloc[j]), t, total)
-               for k, (j, t) in enumerate(evals)]
-        if sealed:
-            edge = merged.iloc[sealed - 1]
-            sealed_time, sealed_id = int(edge["t"]), int(edge["request_id"])
-            if final:
-                last_eval = final[-1][1]
-        rest = merged.iloc[sealed:]
-        state.update((rest["t"].astype("int64").tolist(), rest["request_id"].astype("int64").tolist(),
-                      base + sealed, sealed_evals + len(final), last_eval, sealed_time, sealed_id))
-        if out:
-            yield pd.DataFrame(out, columns=["dataset_name", "eval_no", "end_request_id", "eval_us", "n_evals"])
-
-    return step
-
-
-def run_throttle(spark: SparkSession, source_dir: str, out: str, schema, n: int = 6, period_s: float = 3.0,
-                 file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
-                 lateness: str = LATENESS, lateness_ms: int = LATENESS_MS) -> None:
-    """Maintain the throttled evaluations of a request stream in ``out/evaluations``."""
-    requests = read_requests(spark, source_dir, schema, file_pattern, max_files_per_trigger).select(
-        "dataset_name", "request_id", "received_at").withWatermark("received_at", lateness)
-    evals = requests.dropDuplicatesWithinWatermark(["request_id"]).groupBy("dataset_name").applyInPandasWithState(
-        throttle_state_function(n, int(round(period_s * 1000)), lateness_ms), THROTTLE_SCHEMA, THROTTLE_STATE,
-        "append", GroupStateTimeout.NoTimeout)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/evaluations", batch_id)
+    def recut(positioned: DataFrame, since: DataFrame) -> DataFrame:
+        evals = throttled_evaluations(_timed_windows(positioned, n), period_s)
+        counts = evals.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("n_evals"))
+        return evals.join(since, "dataset_name").where("eval_time >= _since").join(counts, "dataset_name").select(
+            "dataset_name", "eval_no", "end_request_id", F.unix_micros("eval_time").alias("eval_us"), "n_evals")
 
-    run(evals.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    _run_recut(spark, read_requests(spark, source_dir, schema, file_pattern, max_files_per_trigger), out, "evaluations", recut)
 
 
 def latest_evaluations(spark: SparkSession, out: str) -> DataFrame:

@@ -130,3 +130,20 @@ def test_streamed_throttle_equals_batch(spark, folder):
         LN.run_throttle(spark, src, out, schema, max_files_per_trigger=per_trigger)
         got = sorted((r.dataset_name, r.eval_no, r.end_request_id) for r in LN.latest_evaluations(spark, out).collect())
         assert got == want
+
+
+def test_streamed_requests_of_any_age_take_their_place(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+    from actiwave.streaming import last_n as LN
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    source, windows, evals = (str(tmp_path / name) for name in ("requests", "windows", "evaluations"))
+    schema = "dataset_name string, request_id long, received_at timestamp"
+    # Made-up requests, one an hour: two are logged many hours late, one of them twice.
+    for hours in ([h for h in range(20) if h not in (2, 9)], [2], [9, 2]):
+        spark.createDataFrame([("a", h, start + timedelta(hours=h)) for h in hours], schema).coalesce(1).write.mode("append").parquet(source)
+        LN.run_last_n(spark, source, windows, schema)
+        LN.run_throttle(spark, source, evals, schema, period_s=3 * 3600)
+    assert sorted((r.position, r.end_request_id, r.window_request_ids) for r in LN.latest_windows(spark, windows).collect()) == [
+        (h + 1, h, list(range(h - 5, h + 1))) for h in range(5, 20)]
+    assert sorted((r.eval_no, r.end_request_id) for r in LN.latest_evaluations(spark, evals).collect()) == [
+        (k + 1, h) for k, h in enumerate(range(5, 20, 3))]
