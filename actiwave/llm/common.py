@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,21 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema:
     return df.mapInArrow(run, schema)
 
 
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[bool, pa.RecordBatch]]:
+    """Rows of equal keys, which stand together, batch by batch, and whether they go on from the batch before."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        codes = [batch[key].dictionary_encode().indices.to_numpy() for key in keys]
+        cuts = np.flatnonzero(np.any([np.diff(code) != 0 for code in codes], axis=0)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            part = batch.slice(a, b - a)
+            key = tuple(part[name][0].as_py() for name in keys)
+            yield key == last, part
+            last = key
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate result to the shared work folder and read it back.
 

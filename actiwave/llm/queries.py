@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiwave.llm import (
-    decontamination, language_id, line_rules, mixing, quality_votes, secrets, simhash, substrings, token_files, token_ledger,
+    decontamination, filter_audit, language_id, line_rules, mixing, quality_votes, secrets, simhash, source_divergence, substrings, token_files,
+    token_ledger, vector_duplicates,
 )
 from actiwave.session import fresh_dir
 from actiwave.sources.tables import read_table
@@ -95,3 +96,18 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     labels = read_table(spark, tables, "labels").select("doc_id", "quality").where(_fold(5) != 0)
     scored = quality_votes.score_quality(docs, quality_votes.fit_voters(docs.join(labels, "doc_id")))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def source_distances(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's words are from the other sources of its language, and which terms are typical of it."""
+    return source_divergence.source_divergence(read_table(spark, tables, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's near duplicates of the same label: how many it has, and its group."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, tables, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source in every order, and how many good and toxic documents that costs."""
+    return filter_audit.filter_interactions(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
