@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from actiwave.session import fresh_dir
 
 #: Rows that one output batch holds, so that a worker's memory doesn't follow the size of an input batch.
 ROWS_PER_BATCH = 128
+#: Bytes of text that are worked on together where that saves time.
+BLOCK_BYTES = 8 << 20
 
 
 def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema: str, arrow: pa.Schema) -> DataFrame:
@@ -32,6 +35,16 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema:
     return df.mapInArrow(run, schema)
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut into blocks of about ``BLOCK_BYTES`` bytes of text, however long single texts are."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES)) + 1).tolist()
+        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[bool, pa.RecordBatch]]:
     """Rows of equal keys, which stand together, batch by batch, and whether they go on from the batch before."""
     last = None

@@ -11,12 +11,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from actiwave.llm.common import utf8
+from actiwave.llm.common import text_blocks, utf8
 from actiwave.llm.tokenizer import default_folder, encoder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-ROWS_PER_BATCH = 128
 #: Bytes of a row group and of a page.  Readers fetch pages by their index, so small pages make selective reads cheap.
 ROW_GROUP, PAGE = 64 << 20, 256 << 10
 SCHEMA = "shard int, position long, doc_id long, n_tokens int, ids array<int>"
@@ -34,7 +33,9 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None, end_
     rest.  Texts are sorted before they are encoded, so nothing is encoded
     twice and only texts are shuffled.
 
-    Null and empty texts give ``end_id`` alone.  Null ids come first.  Of
+    Null and empty texts give ``end_id`` alone.  Null ids come first.  A
+    repeated row is written as often as it occurs.  An empty table gives files
+    without rows.  Of
     other columns, those in ``carry`` are written too, unless their names are
     taken.
     """
@@ -46,18 +47,17 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None, end_
 
     def run(batches):
         encode, position, shard = encoder(vocabulary).encode, 0, TaskContext.get().partitionId()
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_PER_BATCH):
-                part = batch.slice(start, ROWS_PER_BATCH)
-                ids = [np.append(x, np.uint32(end_id)) for x in encode(part["text"].to_pylist())]
-                sizes = np.array([len(x) for x in ids], dtype=np.int64)
-                offsets = np.r_[0, np.cumsum(sizes)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(ids), shard, dtype=np.int32)), pa.array(position + offsets[:-1]), part["doc_id"],
-                    pa.array(sizes.astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate(ids).view(np.int32))),
-                    *[part[c] for c in carried]], schema=schema)
-                position += int(offsets[-1])
+        end = np.array([end_id], dtype=np.uint32)
+        for part in text_blocks(batches, "text"):
+            ids = encode(part["text"].to_pylist())
+            sizes = np.array([len(x) + 1 for x in ids], dtype=np.int64)
+            offsets = np.r_[0, np.cumsum(sizes)]
+            flat = np.concatenate([x for own in ids for x in (own, end)])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(ids), shard, dtype=np.int32)), pa.array(position + offsets[:-1]), part["doc_id"],
+                pa.array(sizes.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat.view(np.int32))),
+                *[part[c] for c in carried]], schema=schema)
+            position += int(offsets[-1])
 
     ordered = source.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, ", ".join([SCHEMA, *[f"`{c}` string" for c in carried]])).write.options(**{

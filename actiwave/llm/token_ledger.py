@@ -11,12 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actiwave.llm.common import utf8
+from actiwave.llm.common import text_blocks, utf8
 from actiwave.llm.tokenizer import default_folder, encoder
 
 VOCABULARY = "word_bpe_49k.json"
 KEYS = ("source", "lang", "tokenizer")
-ROWS_PER_BATCH = 128
 
 
 def token_counts(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -26,12 +25,10 @@ def token_counts(docs: DataFrame, vocabulary: str | None = None, id_col: str = "
 
     def run(batches):
         encode = encoder(vocabulary).encode
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_PER_BATCH):
-                part = batch.slice(start, ROWS_PER_BATCH)
-                counts = [len(x) for x in encode(part["text"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["source"], part["lang"], pa.array(counts, pa.int64())],
-                                                 names=["doc_id", "source", "lang", "tokens"])
+        for part in text_blocks(batches, "text"):
+            counts = [len(x) for x in encode(part["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["source"], part["lang"], pa.array(counts, pa.int64())],
+                                             names=["doc_id", "source", "lang", "tokens"])
 
     return docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col("source").cast("string"), F.col("lang").cast("string"), utf8(text_col).alias("text"),

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import json
+import operator
 import os
 import unicodedata
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-#: Words of which a worker remembers the ids; it starts afresh beyond that, which bounds its memory.
-REMEMBERED = 1_500_000
+#: Words whose ids a worker remembers.  Half as many new ones push out those that weren't met again meanwhile.
+REMEMBERED = 1_200_000
 #: Longer words aren't remembered.
 LONG_WORD = 48
 TOGETHER = 4096
-PUNCTUATION = frozenset(b",.;:!?|")
+#: Marks that count by themselves behind a word; a run of them is one unit.
+PUNCTUATION = b",.;:!?|#$&%*"
 
 
 def default_folder() -> str:
@@ -25,7 +31,7 @@ def default_folder() -> str:
 class Encoder:
     """Encodes texts with a ``tokenizers`` vocabulary file, without special tokens of its own.
 
-    Some vocabularies drop white space and mark the end of each word.  The ids
+    Some vocabularies drop white space and capitals and mark the end of each word.  The ids
     of a text are then those of its words in a row, so each distinct word is
     encoded once and looked up afterwards.  All other vocabularies encode
     every text whole.
@@ -33,75 +39,101 @@ class Encoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.tokenizer = Tokenizer.from_file(path)
         suffix = spec["model"].get("end_of_word_suffix")
-        self.by_word = bool(suffix) and not self.tokenizer.encode(" \n\t", add_special_tokens=False).ids
+        blank, capital, small = self._ids([b" \n\t", b"The House", b"the house"])
+        self.by_word = bool(suffix) and not len(blank) and np.array_equal(capital, small)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         if self.by_word:
             self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
             self.ends[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
+            # Lower-case ASCII letters need no normalisation, only their merges.
+            self.letters = Tokenizer(self.tokenizer.model)
+            self.letters.pre_tokenizer = WhitespaceSplit()
+            if not np.array_equal(self._ids([b"the house"], self.letters)[0], small):
+                self.letters = self.tokenizer
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each UTF-8 text."""
+        """The ids of each UTF-8 text; each distinct word is looked up once for all of them."""
         if not self.by_word:
             return self._ids(texts)
-        words, ends = [], [0]
-        for text in texts:
-            words += text.split()
-            ends.append(len(words))
-        distinct = list(dict.fromkeys(words))
-        known = list(map(self.known.get, distinct))
-        new = [word for word, own in zip(distinct, known) if own is None]
-        if new:
-            self._learn(new)
-            known = [self.known[word] if own is None else own for word, own in zip(distinct, known)]
-        ids = list(map(dict(zip(distinct, known)).__getitem__, words))
-        encoded = [np.frombuffer(b"".join(ids[a:b]), dtype=np.uint32) for a, b in zip(ends, ends[1:])]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        joined = pa.array([text.lower() for text in texts], pa.large_binary()).view(pa.large_string())
+        split = pc.ascii_split_whitespace(joined)
+        words = split.flatten().dictionary_encode()
+        _, starts, data = words.dictionary.buffers()
+        data, starts = data.to_pybytes() if data else b"", np.frombuffer(starts, dtype=np.int64)[:len(words.dictionary) + 1].tolist()
+        ids = self._words([data[a:b] for a, b in zip(starts, starts[1:])])
+        flat, place = np.frombuffer(b"".join(ids), dtype=np.uint32), words.indices.to_numpy()
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // flat.itemsize
+        lengths = sizes[place]
+        ends = np.r_[0, np.cumsum(lengths)]
+        all_ids = flat[np.repeat((np.cumsum(sizes) - sizes)[place] - ends[:-1], lengths) + np.arange(ends[-1])]
+        cuts = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [all_ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words in lower case, from memory where possible."""
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        found = list(map(known.get, words))
+        missed = [i for i, ids in enumerate(found) if ids is None]
+        new = []
+        for word in map(words.__getitem__, missed):
+            ids = older.get(word)
+            if ids is None:
+                new.append(word)
+            else:
+                known[word] = ids
+        self._learn(new)
+        for i in missed:
+            found[i] = known[words[i]]
         for word in new:
             if len(word) > LONG_WORD:
-                self.known.pop(word, None)
-        return encoded
+                del known[word]
+        return found
 
-    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
-        encoded = self.tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
+    def _ids(self, texts: list[bytes], tokenizer: Tokenizer | None = None) -> list[np.ndarray]:
+        encoded = (tokenizer or self.tokenizer).encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
         return [np.array(x.ids, dtype=np.uint32) for x in encoded]
 
     def _learn(self, words: list[bytes]) -> None:
         """Look up new words.
 
         Words of letters are encoded many at a time, for each has one end
-        mark.  A capital first letter changes no id, and a punctuation mark
-        behind a word counts by itself.
+        mark, and so has a run of punctuation marks behind a word.
         """
-        known, whole, parts = self.known, [], []
+        known, whole = self.known, []
+        parted, stems, tails = [], [], []
         for word in words:
-            stem = word[:-1] if word[-1] in PUNCTUATION else word
-            if stem.isalpha():
-                parts.append((word, stem.lower(), word[len(stem):]))
-            elif not stem.isascii() and _letters_only(stem):
-                parts.append((word, stem, word[len(stem):]))
+            stem = word.rstrip(PUNCTUATION)
+            if stem.isalpha() or not stem or (not stem.isascii() and _letters_only(stem)):
+                parted.append(word)
+                stems.append(stem)
+                tails.append(word[len(stem):])
             else:
                 whole.append(word)
-        stems = [x for x in {x for _, stem, tail in parts for x in (stem, tail)} if x not in known]
         known[b""] = b""
-        for at in range(0, len(stems), TOGETHER):
-            some = stems[at:at + TOGETHER]
-            joined = self._ids([b" ".join(some)])[0]
-            cuts = ((np.flatnonzero(self.ends[joined]) + 1) * joined.itemsize).tolist()
-            if len(cuts) == len(some) - (b"" in some):
-                data = joined.tobytes()
-                known.update(zip(filter(None, some), [data[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
-            else:
-                whole += filter(None, some)
+        units = [x for x in {*stems, *tails} if x not in known]
+        plain, other = [x for x in units if x.isalpha()], [x for x in units if not x.isalpha()]
+        for some, tokenizer in ((plain, self.letters), (other, self.tokenizer)):
+            for at in range(0, len(some), TOGETHER):
+                whole += self._learn_units(some[at:at + TOGETHER], tokenizer)
         known.update(zip(whole, [x.tobytes() for x in self._ids(whole)], strict=True))
-        for word, stem, tail in parts:
-            known[word] = known[stem] + known[tail]
+        known.update(zip(parted, map(operator.add, map(known.__getitem__, stems), map(known.__getitem__, tails)), strict=True))
+
+    def _learn_units(self, units: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
+        """Encode units that have one end mark each; returns them instead if they turn out not to."""
+        joined = self._ids([b" ".join(units)], tokenizer)[0]
+        cuts = ((np.flatnonzero(self.ends[joined]) + 1) * joined.itemsize).tolist()
+        if len(cuts) != len(units):
+            return units
+        data = joined.tobytes()
+        self.known.update(zip(units, [data[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
+        return []
 
 
 def _letters_only(word: bytes) -> bool:
