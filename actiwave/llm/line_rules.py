@@ -12,18 +12,22 @@ from actiwave.llm.common import saved
 
 SPACE = "[ \t-\r]+"
 WINDOW = 5
+#: Words that are hashed together to recognise an edited line.
+MARK_WORDS = 3
 
 
 @dataclass(frozen=True)
 class Limits:
     """What a document may not exceed or fall below.
 
-    A line is boilerplate of its host if it occurs in more than
-    ``max_documents`` unlike documents there.  Copies of one text mustn't
-    condemn each other, so documents count once per text, and unlike ones must
-    make up ``min_unlike`` of these: near copies mostly share the smallest
-    hash of their windows of ``WINDOW`` words and so count as alike.  Unlike
-    documents rarely share it, however many and however long they are.
+    A line is a candidate if it occurs in more than ``max_documents``
+    different texts of its host; edited copies of it are recognised by the
+    hashes of their words.  Near copies mustn't condemn each other, so
+    these documents are compared by what else they say: by the smallest hash of
+    ``MARK_WORDS`` consecutive words outside all such lines.  Near copies
+    mostly share it or say nothing else, unlike documents rarely share it,
+    however little or much they say.  A candidate is boilerplate if more than
+    ``max_documents`` documents, and at least ``min_unlike`` of them, differ so.
     """
 
     min_words: int = 10
@@ -56,13 +60,21 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), "[ \t-\r0-9]+", " "))
 
 
+def _marks(line: Column) -> list[Column]:
+    """The smallest and largest hash of a normalised line's consecutive words; edited copies of a line mostly share one of them."""
+    words = F.split(line, " ")
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - MARK_WORDS), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(MARK_WORDS)]))
+    return [F.when(F.size(words) < MARK_WORDS, F.xxhash64(line)).otherwise(end(hashes)).alias(name)
+            for end, name in ((F.array_min, "low"), (F.array_max, "high"))]
+
+
 def _key(doc_id: Column, host: Column, content: Column) -> Column:
     """What tells documents apart; as a struct, it also matches where the id is null."""
     return F.struct(doc_id.alias("doc_id"), host.alias("host"), content.alias("content"))
 
 
 def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Per document: its counts, and the hash and word count of each distinct normalised line."""
+    """Per document: its counts, and the hash, word count and marks of each normalised line."""
     text = _text(text_col)
     split = docs.select(
         F.col(id_col).alias("doc_id"), _host(host_col).alias("host"), text.alias("text"),
@@ -84,8 +96,7 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "doc_id", "host", "content", F.col("n_words").cast("long"), F.col("word_chars").cast("long"), F.col("n_symbols").cast("long"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(_repeated_words(F.col("words"), F.col("ordered")), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), "content").alias("kind"),
-        F.transform(normal, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.size(F.split(line, " ")).alias("words"))).alias("lines"))
+        F.transform(normal, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.size(F.split(line, " ")).alias("words"), *_marks(line))).alias("lines"))
 
 
 def quality_rules(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text",
@@ -110,12 +121,15 @@ def quality_rules(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc
     read twice, so that texts are moved only once, to meet their judgement.
     """
     measured = saved(text_measures(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()), "measures")
-    lines = measured.select("row", "host", "content", "kind", F.explode("lines").alias("line")).select(
-        "row", "host", "content", "kind", F.col("line.hash").alias("line"), F.col("line.words").alias("words"))
-    boilerplate = saved(
-        lines.groupBy("host", "line").agg(F.countDistinct("kind").alias("unlike"), F.countDistinct("content").alias("texts"))
-        .where((F.col("unlike") > limits.max_documents) & (F.col("unlike") >= limits.min_unlike * F.col("texts")))
-        .select("host", "line"), "boilerplate")
+    lines = measured.select("row", "host", "content", F.explode("lines").alias("own")).select(
+        "row", "host", "content", F.col("own.hash").alias("line"), F.col("own.words").alias("words"), "own.low", "own.high")
+    candidates = saved(lines.groupBy("host", "line").agg(F.countDistinct("content").alias("texts"), F.first("low").alias("low"), F.first("high").alias("high"))
+                       .where(F.col("texts") > limits.max_documents), "boilerplate")
+    others = lines.join(candidates, ["host", "low"], "left_anti").join(candidates, ["host", "high"], "left_anti").groupBy("row").agg(F.min("low").alias("says"))
+    unlike = lines.select("row", "host", "line").join(candidates, ["host", "line"]).join(others, "row").groupBy("host", "line", "texts").agg(
+        F.countDistinct("says").alias("unlike"))
+    boilerplate = saved(unlike.where((F.col("unlike") > limits.max_documents) & (F.col("unlike") >= limits.min_unlike * F.col("texts")))
+                        .select("host", "line"), "boilerplate")
     removed = lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("n_boilerplate_words"), F.collect_set("line").alias("removed"))
     left = F.col("n_words") - F.col("n_boilerplate_words")

@@ -146,6 +146,25 @@ def test_boilerplate_is_found_among_thousands_of_long_documents(spark):
     assert [i for i, (k,) in kept.items() if not k] == [5000]
 
 
+@pytest.mark.parametrize("own_words", [20, 120])
+def test_boilerplate_is_found_on_every_host_but_not_in_near_copies(spark, own_words):
+    rows = []
+    for host in range(6):
+        lines = [prose(900 + 20 * host + k, 18) for k in range(10)]
+        rows += [(1000 * host + i, prose(20_000 + 1000 * host + i, own_words) + "\n" + "\n".join(lines), f"host{host}") for i in range(200)]
+    lines = [prose(700 + k, 18) for k in range(12)]
+    for i in range(600):
+        edited, draw = list(lines), random.Random(i)
+        for k in draw.sample(range(12), 2):
+            words = edited[k].split()
+            words[draw.randrange(18)] = f"edit{chr(97 + i % 26)}{chr(97 + i // 26)}"
+            edited[k] = " ".join(words)
+        rows.append((50_000 + i, "\n".join(edited), "copies"))
+    found = result(line_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")), "n_boilerplate_words", "kept")
+    assert {found[i] for i in found if i < 50_000} == {(180, own_words > 90)}
+    assert {found[i] for i in found if i >= 50_000} == {(0, True)}
+
+
 def test_boilerplate_lines_are_removed_from_texts(spark):
     line = "Home Products About Contact Press Careers Help Terms Privacy Cookies Imprint"
     rows = [(i if i else None, f"{prose(3000 + i, 80)}\n\n{line} {i}\n {prose(6000 + i, 80)}\n", "a", i) for i in range(150)]
