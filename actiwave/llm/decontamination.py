@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actiwave.llm.common import utf8
+from actiwave.llm.common import saved, utf8
 
 #: One edit is allowed for so many characters of an item; pieces are about as long.
 CHARS_PER_EDIT = 16
-#: Shorter items aren't evidence inside a text; they count if they are all of it.
-SHORTEST_ITEM = 2 * CHARS_PER_EDIT
+#: Shorter items may have no edits.
+SHORTEST_EDITED = 2 * CHARS_PER_EDIT
+#: Still shorter ones, such as a single word, aren't evidence inside a text; they count if they are all of it.
+SHORTEST_INSIDE = CHARS_PER_EDIT
 #: Characters of items that go to every task at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 4_000_000
 
@@ -43,6 +45,11 @@ def best_match(masks: dict[str, int], length: int, text: str) -> tuple[int, int]
     return best, end
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a part of a text begins and ends where words do."""
+    return not (text[start - 1:start].isalnum() and text[start].isalnum()) and not (text[end - 1].isalnum() and text[end:end + 1].isalnum())
+
+
 class Items:
     """Benchmark items, cut into one piece more than they may have edits, so that one piece of a match is unchanged."""
 
@@ -51,11 +58,11 @@ class Items:
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             text = normalised(text)
-            if len(text) < SHORTEST_ITEM:
+            if len(text) < SHORTEST_INSIDE:
                 if text:
                     self.whole.setdefault(text, []).append(item_id)
                 continue
-            edits = len(text) // CHARS_PER_EDIT
+            edits = len(text) // CHARS_PER_EDIT if len(text) >= SHORTEST_EDITED else 0
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
             masks: dict[str, int] = {}
             for i, char in enumerate(text):
@@ -77,6 +84,8 @@ class Items:
             for item, offset in places:
                 _, length, edits, _ = self.items[item]
                 start = end + 1 - offset
+                if not edits and not _stands_alone(text, start, end + 1):
+                    continue
                 span = [max(0, start - edits), start + length + edits]
                 known = spans.setdefault(item, [])
                 if known and span[0] <= known[-1][1]:
@@ -99,6 +108,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     (code points into the document in lower case with single spaces), the best
     and then earliest match of each pair.
 
+    Items under ``SHORTEST_EDITED`` characters must occur unchanged, as whole
+    words; those under ``SHORTEST_INSIDE`` must be the whole document.
+
     The items are the stated query set: every document is searched for them in
     blocks of ``BLOCK_CHARS`` characters, so what a task holds is bounded
     however large the benchmark is.  Null and empty texts and items match
@@ -106,6 +118,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     columns are ignored.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text")).where("text is not null")
+    items = saved(items, "benchmark")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_CHARS) or 1
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))

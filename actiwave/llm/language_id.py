@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter, defaultdict
+from itertools import chain
 from math import exp, log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actiwave.llm.common import map_rows, utf8
+from actiwave.llm.common import text_blocks, utf8
 from actiwave.llm.tokenizer import default_folder
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -25,8 +27,8 @@ PASSES = 3
 RARE = 1e-7
 #: Longer words are scored in parts, so that products stay within a float's range.
 LONG_WORD = 32
-#: Words and their beginnings of which a worker remembers the scores; it starts afresh beyond that.
-REMEMBERED = 700_000
+#: Words, and beginnings of words, of which a worker remembers the scores; it starts afresh beyond that.
+REMEMBERED = 400_000
 
 
 def load_pieces(path: str) -> list[str]:
@@ -38,11 +40,17 @@ def load_pieces(path: str) -> list[str]:
     return sorted(piece for piece in pieces if piece.removeprefix(START).isalpha())
 
 
+def parts_of(word: str) -> list[str]:
+    """A word's runs of letters, long ones in parts; other characters that words may hold, such as ``²``, aren't letters."""
+    runs = [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+    return [run[at:at + LONG_WORD] for run in runs for at in range(0, len(run), LONG_WORD)]
+
+
 def fit_pieces(words: Counter, pieces: set[str], longest: int) -> dict[str, float]:
     """Piece probabilities of one language, by expectation maximisation over all segmentations of its words."""
     found: dict[str, list[list[tuple[int, str]]]] = {}
     for word in words:
-        text = START + word[:LONG_WORD]
+        text = START + word
         found[word] = [[(end, text[at:end]) for end in range(at + 1, min(at + longest, len(text)) + 1)
                         if text[at:end] in pieces or end == at + 1] for at in range(len(text))]
     chances: dict[str, float] = defaultdict(lambda: 1e-4)
@@ -76,7 +84,8 @@ class LanguageModel:
         self.table: dict[str, list[float]] = {piece[n:]: [] for piece in every for n in range(1, len(piece))}
         self.table |= {piece: [chances[lang].get(piece, RARE if len(piece) == 1 else 0.0) for lang in self.languages] for piece in every}
         self.rare = [RARE] * len(self.languages)
-        self.known: dict[str, list[float]] = {}
+        self.known: dict[str, list[float]] = {"": [1.0] * len(self.languages)}
+        self.scores: dict[str, list[float]] = {}
 
     def reached(self, text: str) -> list[float]:
         """The forward algorithm: the chance of all segmentations of a word's beginning, for each language.
@@ -97,20 +106,31 @@ class LanguageModel:
         self.known[text] = total
         return total
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its posterior probability."""
-        words = Counter(WORD.findall(text.lower()))
-        if not words or not self.languages:
-            return UNKNOWN, 0.0
-        if not self.known or len(self.known) > REMEMBERED:
+    def logs(self, word: str) -> list[float]:
+        """The log-chance of a word in each language, and how many parts of letters it has."""
+        parts = parts_of(word)
+        chances = [self.reached(START + part) for part in parts]
+        return [*(sum(log(x) if x else -700.0 for x in own) for own in zip(*chances)), len(parts)] if parts else [0.0] * (len(self.languages) + 1)
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its posterior probability; each distinct word is scored once for all of them."""
+        if not self.languages:
+            return [(UNKNOWN, 0.0)] * len(texts)
+        if len(self.known) > REMEMBERED:
             self.known = {"": [1.0] * len(self.languages)}
-        totals = [0.0] * len(self.languages)
-        for word, n in words.items():
-            for at in range(0, len(word), LONG_WORD):
-                chances = self.reached(START + word[at:at + LONG_WORD])
-                totals = [a + n * (log(b) if b else -700.0) for a, b in zip(totals, chances)]
-        best = max(totals)
-        return self.languages[totals.index(best)], 1.0 / sum(exp(max(x - best, -700.0)) for x in totals)
+        if len(self.scores) > REMEMBERED:
+            self.scores = {}
+        words = [WORD.findall(text.lower()) for text in texts]
+        number = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+        for word in number.keys() - self.scores.keys():
+            self.scores[word] = self.logs(word)
+        table = np.array(list(map(self.scores.__getitem__, number))).reshape(len(number), len(self.languages) + 1)
+        found = []
+        for own in words:
+            *totals, letters = table[np.fromiter(map(number.__getitem__, own), dtype=np.int64, count=len(own))].sum(axis=0).tolist()
+            best = max(totals)
+            found.append((self.languages[totals.index(best)], 1.0 / sum(exp(max(x - best, -700.0)) for x in totals)) if letters else (UNKNOWN, 0.0))
+        return found
 
 
 def fit_languages(labelled: DataFrame, vocabulary: str | None = None, fit_documents: int = FIT_DOCUMENTS, id_col: str = "doc_id",
@@ -131,7 +151,9 @@ def fit_languages(labelled: DataFrame, vocabulary: str | None = None, fit_docume
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")).groupBy("lang", "word").count()
     counts: dict[str, Counter] = {}
     for row in words.collect():
-        counts.setdefault(row["lang"], Counter())[row["word"]] = row["count"]
+        own = counts.setdefault(row["lang"], Counter())
+        for part in parts_of(row["word"]):
+            own[part] += row["count"]
     known, longest = set(pieces), max(map(len, pieces))
     return LanguageModel({lang: fit_pieces(counts[lang], known, longest) for lang in counts})
 
@@ -144,12 +166,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     is returned as often as it occurs.  Other columns are ignored.
     """
 
-    def make():
-        def row_of(row: dict) -> dict:
-            lang, score = model.predict(row["text"].decode(errors="replace"))
-            return {"doc_id": row["doc_id"], "lang_pred": lang, "score": score}
-        return row_of
+    def run(batches):
+        for part in text_blocks(batches, "text"):
+            found = model.predict([text.as_py().decode(errors="replace") for text in part["text"]])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())],
+                                             names=["doc_id", "lang_pred", "score"])
 
-    return map_rows(docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text")), make,
-                    "doc_id long, lang_pred string, score double",
-                    pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())]))
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text")).mapInArrow(run, "doc_id long, lang_pred string, score double")

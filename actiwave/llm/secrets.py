@@ -24,6 +24,7 @@ SHORTEST = 16
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?" % SHORTEST)
 #: Encodings by size; a string is tested for the first one that has all its characters.
 ENCODINGS = (
+    "0123456789",
     "0123456789abcdef",
     "0123456789ABCDEF",
     "abcdefghijklmnopqrstuvwxyz",
@@ -40,6 +41,8 @@ ENCODINGS = (
 LETTERS = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
 #: Shares of lower case, capitals, digits and the rest in the strings that people write.
 WRITTEN = (0.85, 0.08, 0.05, 0.02)
+#: Share of zeros in the long numbers that people write; the other digits share the rest.
+ZEROS = 0.3
 #: A string counts as random if no test of the battery rejects that at this level, shared out over the tests.
 BATTERY_LEVEL = 0.01
 #: False discoveries are controlled within each band of lengths; these are the bands' lower ends.
@@ -55,6 +58,7 @@ def _written_logs() -> dict[str, float]:
 
 
 _LOGS = _written_logs()
+_NUMBER_LOGS = {c: math.log(ZEROS if c == "0" else (1 - ZEROS) / 9) for c in "0123456789"}
 
 
 def _upper_tail(z: float) -> float:
@@ -86,15 +90,15 @@ def surprise(string: str) -> int:
     The likelihood ratio of random to written characters exceeds t with a
     chance of at most 1/t if the string was written, so its inverse is a valid
     p-value at any length: short strings can't reach a small one.  A word all
-    in capitals is compared with written text in capitals.  Digits alone are
-    taken for numbers.
+    in capitals is compared with written text in capitals, and digits alone
+    with written numbers, from which only very long ones can be told.
     """
     bare = string.rstrip("=")
     alphabet = next((x for x in ENCODINGS if not set(bare) - set(x)), None)
-    if alphabet is None or len(bare) < SHORTEST or bare.isdigit():
+    if alphabet is None or len(bare) < SHORTEST:
         return 0
     written = bare.lower() if bare.isalpha() and bare.isupper() else bare
-    ratio = -len(bare) * math.log(len(alphabet)) - sum(map(_LOGS.__getitem__, written))
+    ratio = -len(bare) * math.log(len(alphabet)) - sum(map((_NUMBER_LOGS if bare.isdigit() else _LOGS).__getitem__, written))
     digits = min(int(ratio / math.log(10)), MOST_DIGITS)
     if digits < 1 or not looks_random(np.array([alphabet.index(c) for c in bare]), len(alphabet)):
         return 0
@@ -120,7 +124,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, id_col: str = "doc_
 
     Known forms are assignments to names like ``password``, access keys, and
     long hexadecimal strings.  Any other string of ``SHORTEST`` or more
-    encoding characters, but not of digits alone, is tested for randomness.  Over the whole corpus, and
+    encoding characters is tested for randomness.  Over the whole corpus, and
     within each band of lengths, the Benjamini-Hochberg rule then keeps as
     many as possible with at most ``false_share`` expected to be written text.
     Only a histogram of p-values, at most ``MOST_DIGITS`` + 1 rows a band,

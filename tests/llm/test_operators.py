@@ -206,12 +206,12 @@ def test_ledger_follows_inserts_deletes_revisions_and_retries(spark, docs):
 
 
 def test_benchmark_items_are_found_with_edits(spark):
-    items = [(1, prose(50, 40)), (2, prose(51, 30)), (3, "Yes"), (4, None), (5, "")]
+    items = [(1, prose(50, 40)), (2, prose(51, 30)), (3, "Yes"), (4, None), (5, ""), (6, "How many stones are there")]
     edited = items[0][1].replace("stone", "stones", 1).replace("the", "teh", 1)
     rows = [(1, f"{prose(60, 50)} {edited.upper()}\n{prose(61, 50)}"), (2, items[1][1].replace(" ", "\n ")), (3, "yes"), (4, "yes and no"),
-            (5, items[0][1][:80]), (6, None), (7, "")]
+            (5, items[0][1][:80]), (6, None), (7, ""), (8, f"{prose(62, 9)} How many stones are there?! {prose(63, 9)}"), (9, "somehow many stones are theres")]
     found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(1, 1), (2, 2), (3, 3)}
+    assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(1, 1), (2, 2), (3, 3), (8, 6)}
 
 
 def test_bit_parallel_distance_matches_dynamic_programming():
@@ -249,12 +249,36 @@ def test_languages_and_odd_texts(spark):
     rows = [(i, prose(i, 40) if i % 2 else " ".join(random.Random(i).choices(other, k=40)), "en" if i % 2 else "de") for i in range(60)]
     known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language_id.fit_languages(known)
-    odd = spark.createDataFrame([(100, None), (101, "12 | 3"), (102, "The old house"), (103, "Der alte Stein " * 500)], "doc_id long, text string")
-    assert result(language_id.identify_languages(odd, model), "lang_pred") == {100: ("und",), 101: ("und",), 102: ("en",), 103: ("de",)}
+    odd = spark.createDataFrame([(100, None), (101, "12 | 3"), (104, "½ ² ①"), (102, "The old house"), (103, "Der alte Stein " * 500)], "doc_id long, text string")
+    assert result(language_id.identify_languages(odd, model), "lang_pred") == {100: ("und",), 101: ("und",), 104: ("und",), 102: ("en",), 103: ("de",)}
     nothing = language_id.fit_languages(known.limit(0))
     assert set(result(language_id.identify_languages(odd, nothing), "lang_pred", "score").values()) == {("und", 0.0)}
 
 
+def test_language_scores_sum_over_all_segmentations():
+    chances = {"▁th": 0.2, "▁t": 0.1, "h": 0.1, "e": 0.3, "he": 0.2, "▁": 0.05, "t": 0.05}
+    model = language_id.LanguageModel({"x": chances, "y": {"▁": 0.5, "t": 0.1, "h": 0.2, "e": 0.1}})
+
+    def ways(text, own):
+        return sum(own.get(text[:n], language_id.RARE if n == 1 else 0.0) * ways(text[n:], own) for n in range(1, len(text) + 1)) if text else 1.0
+
+    for word in ("the", "het", "ttte"):
+        assert model.reached("▁" + word) == pytest.approx([ways("▁" + word, own) for own in (chances, {"▁": 0.5, "t": 0.1, "h": 0.2, "e": 0.1})])
+
+
+def test_languages_are_learned_from_all_of_a_long_word(spark):
+    rows = [(i, "ab" * 16 + ("xy" if i % 2 else "vw") * 30, "x" if i % 2 else "v") for i in range(20)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [lang for lang, _ in model.predict(["xyxy", "vwvw"])] == ["x", "v"]
+
+
+def test_numbers_are_tested_against_written_numbers():
+    draw = random.Random(4)  # made-up numbers
+    drawn = ["".join(draw.choice("0123456789") for _ in range(200)) for _ in range(10)]
+    assert sum(secrets.surprise(x) > 5 for x in drawn) >= 8
+    assert not any(secrets.surprise(x) for x in ("2024000000000000", "1000000000000000000", "1111111111111111"))
+
+
 def test_quality_votes_on_held_out_folds(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = queries.document_quality(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").where("held_out").collect()
