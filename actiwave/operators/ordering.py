@@ -68,36 +68,23 @@ def tag_ranges(ranged: DataFrame) -> DataFrame:
     return ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
 
-SMALL_ROWS = 100_000
-
-
 def materialise(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's checkpoint folder, so later reads do not recompute it."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def is_small(df: DataFrame, bound: int = SMALL_ROWS) -> bool:
-    """Whether ``df`` has at most ``bound`` rows (a counted, not an estimated, size)."""
-    return df.limit(bound + 1).count() <= bound
-
-
 def distributed_rank(df: DataFrame, order_cols: list, out: str = "rank", part_cols: list[str] | None = None,
-                     n_ranges: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
+                     n_ranges: int | None = None) -> DataFrame:
     """1-based row number over ``order_cols`` (within ``part_cols``) without a single-task window.
 
     Rows are range-partitioned on the order; each range is numbered on its
     own and shifted by the row counts of the ranges before it, taken from a
     table with one row per (key, range) pair.  That table has at most one row
     per key plus one per range; it is broadcast after its rows are counted
-    and found few, and joined by key otherwise.  A frame counted to hold at most
-    ``small_rows`` rows is numbered by one plain window instead.
+    and found few, and joined by key otherwise.
     """
     part_cols = part_cols or []
-    df = materialise(df)
-    if small_rows and is_small(df, small_rows):
-        w = Window.partitionBy(*part_cols).orderBy(*order_cols)
-        return df.withColumn(out, F.row_number().over(w).cast("long"))
     spark = df.sparkSession
     n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = tag_ranges(df.repartitionByRange(n_ranges, *[F.col(c) for c in part_cols], *order_cols))
@@ -137,21 +124,13 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list, k: int, out: st
 
 
 def running_sums(df: DataFrame, part_cols: list[str], order_col: str, sum_cols: list[str],
-                 prefix: str = "cum_", n_ranges: int | None = None, small_rows: int = SMALL_ROWS) -> DataFrame:
+                 prefix: str = "cum_", n_ranges: int | None = None) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` along ``order_col`` (distinct per partition key).
 
     The same range scheme as :func:`distributed_rank`: each range of the
     order is summed on its own and shifted by the totals of earlier ranges,
-    so no key's rows are ever sorted in a single task.  A frame counted to
-    hold at most ``small_rows`` rows uses one plain window instead.
+    so no key's rows are ever sorted in a single task.
     """
-    df = materialise(df)
-    if small_rows and is_small(df, small_rows):
-        w = Window.partitionBy(*part_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-        out = df
-        for c in sum_cols:
-            out = out.withColumn(f"{prefix}{c}", F.sum(c).over(w))
-        return out
     spark = df.sparkSession
     n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = tag_ranges(df.repartitionByRange(n_ranges, *[F.col(c) for c in part_cols], F.col(order_col)))
@@ -169,19 +148,14 @@ def running_sums(df: DataFrame, part_cols: list[str], order_col: str, sum_cols:
 
 
 def running_max_before(df: DataFrame, part_cols: list[str], order_col: str, value_col: str,
-                       out: str = "max_before", n_ranges: int | None = None,
-                       small_rows: int = SMALL_ROWS) -> DataFrame:
+                       out: str = "max_before", n_ranges: int | None = None) -> DataFrame:
     """Greatest ``value_col`` among rows strictly earlier along ``order_col`` (distinct per key).
 
     Range scheme as in :func:`running_sums`: the maximum of earlier rows in
     the same range, combined with the maximum of every earlier range (a
     table with one row per range); null where there is no earlier row.
     """
-    df = materialise(df)
     earlier = Window.unboundedPreceding
-    if small_rows and is_small(df, small_rows):
-        w = Window.partitionBy(*part_cols).orderBy(order_col).rowsBetween(earlier, -1)
-        return df.withColumn(out, F.max(value_col).over(w))
     n_ranges = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = tag_ranges(df.repartitionByRange(n_ranges, *[F.col(c) for c in part_cols], F.col(order_col)))
     tops = ranged.groupBy(*part_cols, "_range").agg(F.max(value_col).alias("_top"))

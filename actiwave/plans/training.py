@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from actiwave.ml import adaptive
 from actiwave.ml import models as M
 from actiwave.plans.features import latest_run, of_run
 from actiwave.plans.registry import MODEL_NAME, gate, stage_changes
@@ -46,9 +48,9 @@ def split(rows: DataFrame, group: str) -> DataFrame:
     return rows.where(F.col("dataset_group") == group)
 
 
-def accuracy_of(predictions: DataFrame) -> float | None:
-    """Exact share of rows whose prediction equals the label."""
-    row = predictions.agg(F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("a")).first()
+def accuracy_of(predictions: DataFrame, target: str = "label") -> float | None:
+    """Exact share of rows whose prediction equals the target."""
+    row = predictions.agg(F.avg((F.col("predicted_label") == F.col(target)).cast("double")).alias("a")).first()
     return None if row is None or row["a"] is None else float(row["a"])
 
 
@@ -158,36 +160,47 @@ def rows_hash(*tables: DataFrame) -> str:
 def holdout_search(spark: SparkSession, train: DataFrame, valid: DataFrame, family: str,
                    seed: int = M.SEED, max_trials: int = MAX_TRIALS, patience: int = PATIENCE,
                    starting_points: list[dict] | None = None, log_dir: str | None = None,
-                   search_id: str | None = None, concurrency: int = 4) -> list[tuple[int, dict, float | None]]:
+                   search_id: str | None = None, concurrency: int = 4, target: str = "label",
+                   plan: list[dict] | None = None, learn: Callable[[list[tuple[int, dict, float | None]]], dict] | None = None,
+                   ) -> list[tuple[int, dict, float | None]]:
     """Seeded search minimising minus validation accuracy, stopping after ``patience`` trials without gain.
 
+    ``plan`` gives the parameters to try, by default those of :func:`search_plan`.
+    After them, ``learn`` chooses each further trial's from all results so far.
+
     Trials run ``concurrency`` at a time; the stopping rule is applied in trial
     order afterwards, so the result equals a one-at-a-time search.  After a
     restart, a logged trial is reused if its family, parameters and number are
     the same and the search id is; by default that names the seed and the
     exact train and validation rows.
     """
-    plan = search_plan(family, seed, max_trials, starting_points)
+    plan = list(plan or search_plan(family, seed, max_trials, starting_points))
     log_dir = log_dir or fresh_dir(spark, "trials")
     search_id = f"{search_id or family}-{seed}-{rows_hash(train, valid)}"
-    done = {n: trial for n, trial in logged_trials(spark, log_dir, search_id).items()
-            if n <= len(plan) and trial[2:4] == (family, M.params_text(plan[n - 1]))}
+    logged = logged_trials(spark, log_dir, search_id)
     train, valid = train.cache(), valid.cache()
 
+    def is_done(i):
+        return i + 1 in logged and logged[i + 1][2:4] == (family, M.params_text(plan[i]))
+
     def run(i):
-        if i + 1 in done:
-            return i, done[i + 1][4]
-        model = M.fit(train, family, plan[i])
-        return i, accuracy_of(M.predict(model, valid))
+        if is_done(i):
+            return i, logged[i + 1][4]
+        model = M.fit(train, family, plan[i], target=target)
+        return i, accuracy_of(M.predict(model, valid), target)
 
     results: list[tuple[int, dict, float | None]] = []
     best, since = None, 0
     i = 0
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        while i < len(plan) and since < patience:
+        while i < max_trials and since < patience:
+            if i == len(plan):
+                if learn is None:
+                    break
+                plan.append(learn(results))
             batch = list(range(i, min(i + concurrency, len(plan))))
             scored = list(pool.map(run, batch))
-            new_rows = [(search_id, j + 1, family, M.params_text(plan[j]), a) for j, a in scored if j + 1 not in done]
+            new_rows = [(search_id, j + 1, family, M.params_text(plan[j]), a) for j, a in scored if not is_done(j)]
             if new_rows:
                 log_trials(spark, new_rows, log_dir)
             for j, a in scored:
@@ -217,6 +230,41 @@ def tune_holdout(spark: SparkSession, root: str, family: str = "random_forest",
     return out.withColumn("best_so_far", F.max("val_accuracy").over(running))
 
 
+BLIND_TRIALS = 20
+
+
+def tune_adaptive(spark: SparkSession, root: str, family: str = "random_forest", seed: int = M.SEED,
+                  starting_points: list[dict] | None = None, max_trials: int = MAX_TRIALS, patience: int = PATIENCE,
+                  log_dir: str | None = None) -> DataFrame:
+    """Search for the activity group's best parameters that learns where to look from its earlier trials.
+
+    The first ``BLIND_TRIALS`` trials take the starting points, then draws
+    that depend on the seed alone.  Every further one is chosen by
+    :func:`adaptive.next_params` from all earlier accuracies, so these trials
+    run one after the other.  Trials are logged; a restarted search resumes.
+    """
+    rows = run_splits(spark, root).where(F.col("label_group").isNotNull())
+    rng = np.random.RandomState(seed)
+    weighted = family != "gradient_boosting"
+    plan = [dict(p) for p in starting_points or []][:max_trials]
+    while len(plan) < min(BLIND_TRIALS, max_trials):
+        params = draw_params(family, rng)
+        plan.append({**params, "class_weight": adaptive.CHOICES["class_weight"][rng.randint(0, 2)]} if weighted else params)
+    names = sorted({"n_estimators", "max_depth", "max_features", "min_samples_leaf"}
+                   | ({"max_samples", "class_weight"} if weighted else {"learning_rate", "subsample"}))
+
+    def learn(results: list[tuple[int, dict, float | None]]) -> dict:
+        scored = [(params, accuracy) for _, params, accuracy in results if accuracy is not None]
+        return adaptive.next_params(scored, names, np.random.RandomState([seed, len(results)]))
+
+    results = holdout_search(spark, split(rows, "train"), split(rows, "validation"), family, seed, max_trials, patience,
+                             log_dir=log_dir, search_id=f"adaptive-{family}", target="label_group", plan=plan, learn=learn)
+    out = spark.createDataFrame([(n, M.params_text(p), n > max(BLIND_TRIALS, len(starting_points or [])), a) for n, p, a in results],
+                                "trial_no int, params string, informed boolean, val_accuracy double")
+    running = Window.orderBy("trial_no").rowsBetween(Window.unboundedPreceding, 0)
+    return out.withColumn("best_so_far", F.max("val_accuracy").over(running))
+
+
 # ------------------------------------------------------------ refit and register
 
 
@@ -251,8 +299,12 @@ def refit_best(spark: SparkSession, root: str, search_id: str | None = None,
 
 
 def train_select_register(spark: SparkSession, root: str, max_trials: int = MAX_TRIALS,
-                          patience: int = PATIENCE, work: str | None = None) -> DataFrame:
-    """Search every family, refit the winner on train, test it and stage it if it beats the live versions."""
+                          patience: int = PATIENCE, work: str | None = None,
+                          starting_points: dict[str, list[dict]] | None = None) -> DataFrame:
+    """Search every family, refit the winner on train, test it and stage it if it beats the live versions.
+
+    ``starting_points`` gives parameters by family that are tried before any drawn ones.
+    """
     work = work or fresh_dir(spark, "train-select")
     rows = run_splits(spark, root).cache()
     train, valid, test = split(rows, "train"), split(rows, "validation"), split(rows, "test")
@@ -260,6 +312,7 @@ def train_select_register(spark: SparkSession, root: str, max_trials: int = MAX_
     for family in M.FAMILIES:
         for _, params, acc in holdout_search(spark, train, valid, family, max_trials=max_trials,
                                              patience=patience, log_dir=f"{work}/trials",
+                                             starting_points=(starting_points or {}).get(family),
                                              search_id=f"select-{family}"):
             if acc is not None and (best is None or acc > best[2]):
                 best = (family, params, acc)
@@ -307,7 +360,7 @@ def grid_candidates(grid: dict[str, list]) -> list[dict]:
 def cross_validated_search(rows: DataFrame, family: str, grid: dict[str, list], folds: int = 5,
                            concurrency: int = 4) -> list[tuple[int, dict, list[float | None]]]:
     """Fold accuracies of every grid candidate; folds are a hash of the row id, so they are stable."""
-    bad = M.UNSUPPORTED & set(grid)
+    bad = set(grid) - M.SHARED_PARAMS - M.OWN_PARAMS[family]
     if bad:
         raise ValueError(f"grid parameters without an MLlib equivalent: {sorted(bad)}")
     tagged = rows.withColumn("_fold", F.pmod(F.xxhash64("feature_id"), F.lit(folds))).cache()

@@ -20,25 +20,21 @@ def skewed(spark):
     return spark.createDataFrame(rows, "k string, id long, v long, x double")
 
 
-@pytest.mark.parametrize("small_rows", [0, 100_000])
-def test_distributed_rank(spark, skewed, small_rows):
-    got = O.distributed_rank(skewed, [F.col("v"), F.col("id")], "r", part_cols=["k"], n_ranges=7,
-                             small_rows=small_rows)
+def test_distributed_rank(spark, skewed):
+    got = O.distributed_rank(skewed, [F.col("v"), F.col("id")], "r", part_cols=["k"], n_ranges=7)
     want = skewed.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")))
     assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
 
 
-@pytest.mark.parametrize("small_rows", [0, 100_000])
-def test_running_sums(spark, skewed, small_rows):
-    got = O.running_sums(skewed, ["k"], "id", ["v"], n_ranges=5, small_rows=small_rows)
+def test_running_sums(spark, skewed):
+    got = O.running_sums(skewed, ["k"], "id", ["v"], n_ranges=5)
     w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     want = skewed.withColumn("cum_v", F.sum("v").over(w))
     assert sorted(got.select("id", "cum_v").collect()) == sorted(want.select("id", "cum_v").collect())
 
 
-@pytest.mark.parametrize("small_rows", [0, 100_000])
-def test_running_max_before(spark, skewed, small_rows):
-    got = O.running_max_before(skewed, ["k"], "id", "x", "m", n_ranges=6, small_rows=small_rows)
+def test_running_max_before(spark, skewed):
+    got = O.running_max_before(skewed, ["k"], "id", "x", "m", n_ranges=6)
     w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = skewed.withColumn("m", F.max("x").over(w))
     assert sorted(got.select("id", "m").collect(), key=str) == sorted(want.select("id", "m").collect(), key=str)
