@@ -60,12 +60,19 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), "[ \t-\r0-9]+", " "))
 
 
-def _marks(line: Column) -> list[Column]:
-    """The smallest and largest hash of a normalised line's consecutive words; edited copies of a line mostly share one of them."""
-    words = F.split(line, " ")
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - MARK_WORDS), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(MARK_WORDS)]))
-    return [F.when(F.size(words) < MARK_WORDS, F.xxhash64(line)).otherwise(end(hashes)).alias(name)
-            for end, name in ((F.array_min, "low"), (F.array_max, "high"))]
+def _marked(lines: Column) -> Column:
+    """For each normalised line its ``hash``, ``words``, and as ``low`` and ``high`` the smallest and largest hash of consecutive words.
+
+    Edited copies of a line mostly share one of the two.  Each step is a
+    transform of its own, so that a line is split and hashed once.
+    """
+    split = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.split(line, " ").alias("words")))
+    hashed = F.transform(split, lambda own: F.struct(own["hash"].alias("hash"), F.size(own["words"]).alias("words"), F.when(
+        F.size(own["words"]) < MARK_WORDS, F.array(own["hash"])).otherwise(F.transform(
+            F.sequence(F.lit(0), F.size(own["words"]) - MARK_WORDS),
+            lambda i: F.xxhash64(*[F.get(own["words"], i + k) for k in range(MARK_WORDS)]))).alias("hashes")))
+    return F.transform(hashed, lambda own: F.struct(
+        own["hash"].alias("hash"), own["words"].alias("words"), F.array_min(own["hashes"]).alias("low"), F.array_max(own["hashes"]).alias("high")))
 
 
 def _key(doc_id: Column, host: Column, content: Column) -> Column:
@@ -91,12 +98,11 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ordered = hashed.withColumn("ordered", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
         F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
-    normal = F.transform("lines", _normal)
     return ordered.select(
         "doc_id", "host", "content", F.col("n_words").cast("long"), F.col("word_chars").cast("long"), F.col("n_symbols").cast("long"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(_repeated_words(F.col("words"), F.col("ordered")), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.transform(normal, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.size(F.split(line, " ")).alias("words"), *_marks(line))).alias("lines"))
+        _marked(F.transform("lines", _normal)).alias("lines"))
 
 
 def quality_rules(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text",
