@@ -27,8 +27,8 @@ PASSES = 3
 RARE = 1e-7
 #: Longer words are scored in parts, so that products stay within a float's range.
 LONG_WORD = 32
-#: Words, and beginnings of words, of which a worker remembers the scores; it starts afresh beyond that.
-REMEMBERED = 400_000
+#: Beginnings of words, and whole words, of which a worker remembers the scores; it starts afresh beyond that.
+REMEMBERED, REMEMBERED_WORDS = 700_000, 400_000
 
 
 def load_pieces(path: str) -> list[str]:
@@ -109,6 +109,8 @@ class LanguageModel:
     def logs(self, word: str) -> list[float]:
         """The log-chance of a word in each language, and how many parts of letters it has."""
         parts = parts_of(word)
+        if len(parts) == 1:
+            return [*[log(x) if x else -700.0 for x in self.reached(START + parts[0])], 1]
         chances = [self.reached(START + part) for part in parts]
         return [*(sum(log(x) if x else -700.0 for x in own) for own in zip(*chances)), len(parts)] if parts else [0.0] * (len(self.languages) + 1)
 
@@ -118,7 +120,7 @@ class LanguageModel:
             return [(UNKNOWN, 0.0)] * len(texts)
         if len(self.known) > REMEMBERED:
             self.known = {"": [1.0] * len(self.languages)}
-        if len(self.scores) > REMEMBERED:
+        if len(self.scores) > REMEMBERED_WORDS:
             self.scores = {}
         words = [WORD.findall(text.lower()) for text in texts]
         number = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(words)))}
