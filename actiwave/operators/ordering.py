@@ -21,39 +21,59 @@ def with_block(df: DataFrame, order_col: str, block_size: int = DEFAULT_BLOCK, o
     return df.withColumn(out, F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
 
 
-def block_offsets(blocked: DataFrame, part_cols: list[str], blk: str = "_blk") -> DataFrame:
-    """Per (partition, block): rows in earlier blocks (``_off``) and rows in the partition (``_n``)."""
-    counts = blocked.groupBy(*part_cols, blk).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*part_cols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+def block_offsets(blocked: DataFrame, part_cols: list[str], blk: str = "_blk", order_col: str = "",
+                  beside: tuple[str, ...] = ()) -> DataFrame:
+    """Per (partition, block): rows in earlier blocks (``_off``), in the block (``_cnt``) and in the partition (``_n``).
+
+    For each column of ``beside`` also its last value in the block before
+    (``_prev_<column>``) and its first in the block after (``_next_<column>``).
+    """
+    edges = [f(F.struct(c), order_col).alias(f"{end}_{c}") for c in beside for f, end in ((F.min_by, "_first"), (F.max_by, "_last"))]
+    counts = blocked.groupBy(*part_cols, blk).agg(F.count(F.lit(1)).alias("_cnt"), *edges)
+    order = Window.partitionBy(*part_cols).orderBy(blk)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*part_cols)
     return counts.select(
-        *part_cols, blk,
+        *part_cols, blk, "_cnt",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("long").alias("_off"),
         F.sum("_cnt").over(whole).cast("long").alias("_n"),
+        *[F.lag(f"_last_{c}").over(order)[c].alias(f"_prev_{c}") for c in beside],
+        *[F.lead(f"_first_{c}").over(order)[c].alias(f"_next_{c}") for c in beside],
     )
 
 
 def ordered_position(df: DataFrame, part_cols: list[str], order_col: str, out: str = "pos",
-                     total: str = "n_total", block_size: int = DEFAULT_BLOCK, distinct: bool = False) -> DataFrame:
+                     total: str = "n_total", block_size: int = DEFAULT_BLOCK, distinct: bool = False,
+                     beside: tuple[str, ...] = (), keep_blocks: bool = False) -> DataFrame:
     """0-based rank of ``order_col`` within ``part_cols`` and the total count.
 
     The block table has one row per ``block_size`` rows, so its running sum is
     cheap; the per-row rank runs per block, never per whole partition.  With
     ``distinct``, rows repeating an order value are copies and one is kept;
     that happens inside the same shuffle, since copies share a block.
+
+    For each column of ``beside`` the rows also get its value in the row before
+    and after (``prev_<column>``, ``next_<column>``; null at the ends).  With
+    ``keep_blocks`` they keep their ``block`` and the positions it spans
+    (``block_start``, ``block_end``, the end excluded): groups that include
+    the block need no further shuffle.
     """
     blocked = with_block(df, order_col, block_size).repartition(*part_cols, "_blk")
     if distinct:
         copies = Window.partitionBy(*part_cols, "_blk", order_col).orderBy(order_col)
         blocked = blocked.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
-    offsets = block_offsets(blocked, part_cols)
+    offsets = block_offsets(blocked, part_cols, order_col=order_col, beside=beside)
     in_block = Window.partitionBy(*part_cols, "_blk").orderBy(order_col)
-    return (
-        blocked.join(offsets, [*part_cols, "_blk"], "inner")
-        .withColumn(out, F.col("_off") + F.row_number().over(in_block) - 1)
-        .withColumnRenamed("_n", total)
-        .drop("_off", "_blk")
-    )
+    placed = blocked.withColumn("_k", F.row_number().over(in_block)).select(
+        "*", *[F.lag(c).over(in_block).alias(f"_lag_{c}") for c in beside],
+        *[F.lead(c).over(in_block).alias(f"_lead_{c}") for c in beside],
+    ).join(offsets, [*part_cols, "_blk"], "inner")
+    spans = [F.col("_blk").alias("block"), F.col("_off").alias("block_start"), (F.col("_off") + F.col("_cnt")).alias("block_end")]
+    return placed.select(
+        *df.columns, (F.col("_off") + F.col("_k") - 1).alias(out), F.col("_n").alias(total),
+        *[F.when(F.col("_k") == 1, F.col(f"_prev_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in beside],
+        *[F.when(F.col("_k") == F.col("_cnt"), F.col(f"_next_{c}")).otherwise(F.col(f"_lead_{c}")).alias(f"next_{c}") for c in beside],
+        *(spans if keep_blocks else []))
 
 
 def tag_ranges(ranged: DataFrame) -> DataFrame:

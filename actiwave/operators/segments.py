@@ -1,9 +1,10 @@
 """Labelled segments of recordings and their spectral peaks.
 
 A segment is a maximal run of one non-null label in sample order.  Neighbour
-labels come from one keyed aggregation (each sample sends its label to the
-positions before and after it), so no recording is ever sorted in one task;
-segment numbers come from a range-partitioned rank of the segment starts.
+labels come with the positions: from the rows beside a sample in its block, and
+at a block's edges from a small table of blocks, so no recording is ever sorted
+in one task and samples aren't copied.  Segment numbers come from a
+range-partitioned rank of the segment starts.
 """
 
 from __future__ import annotations
@@ -20,35 +21,16 @@ BUCKET = 4096
 
 
 def positioned_labels(labelled: DataFrame) -> DataFrame:
-    """Labelled samples, copies once, with their 0-based position in the recording (by sample_idx)."""
-    return ordered_position(labelled, REC, "sample_idx", "pos", "n_total", distinct=True)
+    """Labelled samples, copies once, with their 0-based position in the recording (by sample_idx) and the labels beside them."""
+    return ordered_position(labelled, REC, "sample_idx", "pos", "n_total", distinct=True, beside=("label",))
 
 
 def bounds(positioned: DataFrame) -> DataFrame:
     """Starts and ends of runs of one non-null label: (REC, pos, sample_idx, time, label, bound)."""
-    role = F.explode(F.array(
-        F.struct(F.col("pos").alias("k"), F.lit("self").alias("role")),
-        F.struct((F.col("pos") + 1).alias("k"), F.lit("prev").alias("role")),
-        F.struct((F.col("pos") - 1).alias("k"), F.lit("next").alias("role")),
-    ))
-    copies = positioned.select(*REC, "sample_idx", "time", "label", role.alias("r")).select(
-        *REC, "sample_idx", "time", "label", "r.k", "r.role")
-
-    def of(role_name: str, c: str) -> Column:
-        return F.max(F.when(F.col("role") == role_name, F.col(c)))
-
-    per = copies.groupBy(*REC, "k").agg(
-        of("self", "sample_idx").alias("sample_idx"), of("self", "time").alias("time"),
-        of("self", "label").alias("label"),
-        F.max(F.when(F.col("role") == "self", 1)).alias("_self"),
-        F.max(F.when(F.col("role") == "prev", 1)).alias("_has_prev"), of("prev", "label").alias("_prev"),
-        F.max(F.when(F.col("role") == "next", 1)).alias("_has_next"), of("next", "label").alias("_next"),
-    ).where(F.col("_self").isNotNull() & F.col("label").isNotNull())
-    start = F.col("_has_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("label"))
-    end = F.col("_has_next").isNull() | ~F.col("_next").eqNullSafe(F.col("label"))
-    tagged = per.select(*REC, F.col("k").alias("pos"), "sample_idx", "time", "label", F.explode(F.array(
-        F.when(start, F.lit("start")), F.when(end, F.lit("end")))).alias("bound"))
-    return tagged.where(F.col("bound").isNotNull())
+    start, end = (~F.col(c).eqNullSafe(F.col("label")) for c in ("prev_label", "next_label"))
+    return positioned.where(F.col("label").isNotNull() & (start | end)).select(
+        *REC, "pos", "sample_idx", "time", "label",
+        F.explode(F.array_compact(F.array(F.when(start, F.lit("start")), F.when(end, F.lit("end"))))).alias("bound"))
 
 
 def segments(bound_rows: DataFrame) -> DataFrame:

@@ -10,15 +10,18 @@ from actiwave.functions.spectrum import half_spectrum, spec_bins
 from actiwave.operators.ordering import ordered_position
 
 REC = spec.RECORDING_KEY
+#: Sample numbers in a block of a recording: small enough to spread one recording's spectra over many tasks.
+BLOCK = 1 << 13
 
 
 def positioned(samples: DataFrame, dedupe: bool = True) -> DataFrame:
     """Samples with ``pos`` (0-based rank of sample_idx in the recording) and ``n_total``.
 
     With ``dedupe`` (the default) copies of one sample count once; they are
-    dropped in the shuffle that positions the samples.
+    dropped in the shuffle that positions the samples.  Samples keep their
+    block, so that :func:`per_window` can group most windows where they are.
     """
-    return ordered_position(samples, REC, "sample_idx", "pos", "n_total", distinct=dedupe)
+    return ordered_position(samples, REC, "sample_idx", "pos", "n_total", BLOCK, dedupe, keep_blocks=True)
 
 
 def window_kept(t: Column, n: Column, total: Column, drop_full_last: bool = True) -> Column:
@@ -38,14 +41,29 @@ def assign_windows(pos_samples: DataFrame, sizes: list[int], drop_full_last: boo
     return sized.where(window_kept(F.col("t_index"), F.col("window_size"), F.col("n_total"), drop_full_last))
 
 
+def per_window(tagged: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate the samples of each window (recording, window_size, t_index).
+
+    A window inside one block of its recording is grouped in the partition that
+    holds the block.  Only windows that cross an edge between blocks are
+    shuffled: at most one for each size and edge.
+    """
+    keys = [*REC, "window_size", "t_index"]
+    first = F.col("t_index").cast("long") * F.col("window_size")
+    inside = (first >= F.col("block_start")) & (first + F.col("window_size") <= F.col("block_end"))
+    whole = tagged.where(inside).groupBy(*keys, "block").agg(*aggregates).drop("block")
+    return whole.unionByName(tagged.where(~inside).groupBy(*keys).agg(*aggregates))
+
+
 def count_windows(samples: DataFrame, n: int = spec.DEFAULT_WINDOW, drop_full_last: bool = True) -> DataFrame:
     """One row per window: recording key, t_index, first/last sample_idx, n_samples."""
     tagged = assign_windows(positioned(samples), [n], drop_full_last)
-    return tagged.groupBy(*REC, "t_index").agg(
+    return per_window(
+        tagged,
         F.min("sample_idx").alias("first_sample_idx"),
         F.max("sample_idx").alias("last_sample_idx"),
         F.count(F.lit(1)).cast("int").alias("n_samples"),
-    )
+    ).drop("window_size")
 
 
 def window_value(col: str) -> Column:
@@ -75,7 +93,7 @@ def window_frames(tagged: DataFrame, channels: list[str] | None = None,
     ]
     if with_labels:
         aggs += [window_value("label").alias("label"), window_value("label_group").alias("label_group")]
-    frames = tagged.groupBy(*keys).agg(*aggs)
+    frames = per_window(tagged, *aggs)
     return frames.select(
         *keys, "first_sample_idx", "last_sample_idx",
         *(["label", "label_group"] if with_labels else []),

@@ -58,7 +58,8 @@ GROUP BY ALL
 def window_labels(spark: SparkSession, root: str, n: int = spec.DEFAULT_WINDOW) -> DataFrame:
     """Label and group of every window: Transition if mixed, else the first sample's value."""
     tagged = W.assign_windows(W.positioned(labelled_samples(spark, root, False)), [n])
-    return tagged.groupBy(*REC, "t_index").agg(
+    return W.per_window(
+        tagged,
         W.window_value("label").alias("label"),
         W.window_value("label_group").alias("label_group"),
     ).select("file_id", "t_index", "label", "label_group")
