@@ -386,6 +386,6 @@ def target_drift_against_reference(reference: DataFrame, current: DataFrame, key
     absent = F.try_divide(F.col("m") * (F.col("n_ref") - F.col("_r_in")), F.col("n_ref").cast("double"))
     stat = F.col("_present") + F.coalesce(absent, F.lit(0.0))
     k = F.col("k_ref") + F.col("_new")
-    p = chi2_sf(stat, (k - 1).cast("long"))
-    return per.select(*keys, F.col("m").cast("long").alias("n_cur"), k.cast("long").alias("n_classes"),
+    p = F.when(F.col("n_ref") > 0, chi2_sf(stat, (k - 1).cast("long")))
+    return per.select(*keys, "n_ref", F.col("m").cast("long").alias("n_cur"), k.cast("long").alias("n_classes"),
                       stat.alias("statistic"), p.alias("p_value"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from actiwave import spec
 from actiwave.operators import monitor as MO
+from actiwave.operators.ordering import materialise
 from actiwave.plans.features import FEATURE_COLUMNS_SQL_LIST, LATEST_RUN_SQL, latest_run, of_run
 from actiwave.session import fresh_dir
 from actiwave.sources.tables import read_table
@@ -312,18 +313,27 @@ SELECT dataset_name, end_request_id, position::BIGINT AS position, ids AS window
 """
 
 
-def evaluations(spark: SparkSession, root: str, n: int = LAST_N, period_s: float = PERIOD_S) -> DataFrame:
+def evaluations(positioned: DataFrame, n: int = LAST_N, period_s: float = PERIOD_S) -> DataFrame:
     """Throttled evaluations: (dataset_name, eval_no, end_request_id, eval_time, position)."""
-    pos = positioned_requests(spark, root)
-    windows = MO.last_n_windows(pos, n).join(
-        pos.select("dataset_name", F.col("request_id").alias("end_request_id"), F.col("received_at").alias("t")),
-        ["dataset_name", "end_request_id"])
-    return MO.throttled_evaluations(windows.select("dataset_name", "position", "end_request_id", "t"), period_s)
+    windows = positioned.where(F.col("position") >= n).select(
+        "dataset_name", "position", F.col("request_id").alias("end_request_id"), F.col("received_at").alias("t"))
+    return MO.throttled_evaluations(windows, period_s)
+
+
+def evaluated_requests(spark: SparkSession, root: str, n: int = LAST_N, period_s: float = PERIOD_S) -> DataFrame:
+    """The n requests of every throttled evaluation: (dataset_name, eval_no, eval_time, request_id, feature_id, prediction).
+
+    Requests are put in order once, for the evaluations and for their members.
+    """
+    positioned = materialise(positioned_requests(spark, root))
+    members = evaluations(positioned, n, period_s).select(
+        "dataset_name", "eval_no", "eval_time", F.explode(F.sequence(F.col("position") - (n - 1), F.col("position"))).alias("position"))
+    return members.join(positioned.drop("received_at"), ["dataset_name", "position"]).drop("position")
 
 
 def monitor_throttle(spark: SparkSession, root: str) -> DataFrame:
     """Times at which the monitor evaluates: at most once per period while the window is full and moving."""
-    return evaluations(spark, root).select("dataset_name", "eval_no", "end_request_id", "eval_time")
+    return evaluations(materialise(positioned_requests(spark, root))).select("dataset_name", "eval_no", "end_request_id", "eval_time")
 
 
 MONITOR_THROTTLE_SQL = f"""
@@ -343,14 +353,10 @@ FROM chain c JOIN p USING (dataset_name, position)
 
 def quality_per_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of the six-row window at each throttled evaluation."""
-    evals = evaluations(spark, root)
-    windows = monitor_last_n(spark, root).select("dataset_name", "end_request_id", "window_request_ids")
-    members = evals.join(windows, ["dataset_name", "end_request_id"]).select(
-        "dataset_name", "eval_no", "eval_time", F.explode("window_request_ids").alias("request_id"))
-    wf = read_table(spark, root, "window_features").select("feature_id", "label")
-    req = logged_requests(spark, root).where(F.col("prediction").isNotNull()).select(
-        "request_id", "feature_id", "prediction").join(wf, "feature_id")
-    scored = members.join(req, "request_id", "left")
+    labels = read_table(spark, root, "window_features").select("feature_id", "label", F.lit(True).alias("stored"))
+    answered = F.when(F.col("stored"), F.col("prediction")).alias("prediction")
+    scored = evaluated_requests(spark, root).join(labels, "feature_id", "left").select(
+        "dataset_name", "eval_no", "eval_time", answered, "label")
     out = scored.groupBy("dataset_name", "eval_no", "eval_time").agg(
         F.count("prediction").alias("n_scored"),
         F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"))
@@ -373,6 +379,43 @@ FROM m LEFT JOIN r USING (request_id) GROUP BY ALL
 """
 
 
+EVALUATION = ["dataset_name", "eval_no", "eval_time"]
+
+
+def with_features(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Requests with the label and features of the rows they scored; those without such a row are left out."""
+    return requests.join(read_table(spark, root, "window_features").select("feature_id", "label", *spec.FEATURE_NAMES), "feature_id")
+
+
+def drifted_features(reference: DataFrame, rows: DataFrame) -> DataFrame:
+    """How many features of each evaluation's rows drifted from the reference, and their share."""
+    values = rows.select(*EVALUATION, F.col("request_id").alias("row_id"), *spec.FEATURE_NAMES).unpivot(
+        [*EVALUATION, "row_id"], spec.FEATURE_NAMES, "feature", "value")
+    counts = MO.ks_against_reference(reference, values, EVALUATION).groupBy(*EVALUATION).agg(
+        F.count_if(F.col("drifted")).cast("double").alias("n_drifted"))
+    return counts.withColumn("share_drifted", F.col("n_drifted") / F.lit(float(len(spec.FEATURE_NAMES))))
+
+
+def monitor_drift_per_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of the six-row window from the reference snapshot at each throttled evaluation.
+
+    Shows when the signals began to differ, which a single comparison of all
+    logged rows can't.  Every evaluation has a row, even if none of its
+    requests has a stored feature row.
+    """
+    requests = materialise(evaluated_requests(spark, root))
+    rows, ref = materialise(with_features(spark, root, requests)), reference_rows(spark, root)
+    target = MO.target_drift_against_reference(ref, rows, EVALUATION).select(
+        *EVALUATION, F.when((F.col("n_classes") == 1) & (F.col("n_ref") > 0), 1.0).otherwise(F.col("p_value")).alias("target_p_value"))
+    counts = rows.groupBy(*EVALUATION).agg(F.count("*").alias("n_current"))
+    out = requests.select(*EVALUATION).distinct()
+    for part in (counts, drifted_features(ref, rows), target):
+        out = out.join(part, EVALUATION, "left")
+    return out.select(
+        *EVALUATION, F.coalesce("n_current", F.lit(0)).alias("n_current"), F.coalesce("n_drifted", F.lit(0)).cast("long").alias("n_drifted"),
+        F.coalesce("share_drifted", F.lit(0.0)).alias("share_drifted"), "target_p_value")
+
+
 def monitor_service(spark: SparkSession, root: str, n: int = LAST_N, period_s: float = PERIOD_S,
                     table: str | None = None) -> DataFrame:
     """The monitor's evaluations: for each throttled evaluation of the last-n window, quality and drift.
@@ -383,24 +426,15 @@ def monitor_service(spark: SparkSession, root: str, n: int = LAST_N, period_s: f
     rows are published to the metrics table, stamped with the evaluation
     time, so a dashboard's latest view is the latest evaluation.
     """
-    evals = evaluations(spark, root, n, period_s)
-    windows = monitor_last_n(spark, root, n).select("dataset_name", "end_request_id", "window_request_ids")
-    members = evals.join(windows, ["dataset_name", "end_request_id"]).select(
-        "dataset_name", "eval_no", "eval_time", F.explode("window_request_ids").alias("request_id"))
-    rows = members.join(current_rows(spark, root).drop("dataset_name", "received_at"), "request_id", "inner")
-    keys = ["dataset_name", "eval_no", "eval_time"]
+    rows = materialise(with_features(spark, root, evaluated_requests(spark, root, n, period_s)))
+    keys = EVALUATION
 
     quality = rows.groupBy(*keys).agg(
         F.count("prediction").cast("double").alias("n_scored"),
         F.try_divide(F.count_if(F.col("prediction") == F.col("label")).cast("double"),
                      F.count("prediction")).alias("accuracy"))
-    long = rows.select(*keys, F.col("request_id").alias("row_id"), *spec.FEATURE_NAMES).unpivot(
-        [*keys, "row_id"], spec.FEATURE_NAMES, "feature", "value")
     ref = reference_rows(spark, root)
-    ks = MO.ks_against_reference(ref, long, keys)
-    drift = ks.groupBy(*keys).agg(F.count_if(F.col("drifted")).cast("double").alias("n_drifted"))
-    drift = drift.select(*keys, "n_drifted",
-                         (F.col("n_drifted") / F.lit(float(len(spec.FEATURE_NAMES)))).alias("share_drifted"))
+    drift = drifted_features(ref, rows)
     drift = drift.withColumn("dataset_drift", (F.col("share_drifted") >= 0.5).cast("double"))
     target = MO.target_drift_against_reference(ref, rows, keys).select(
         *keys, F.col("p_value").alias("target_drift_p_value"))

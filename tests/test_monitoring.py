@@ -1,6 +1,7 @@
 """Monitoring jobs against their DuckDB statements; the sketch against the exact statistic."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from actiwave.plans import monitoring as M
 from tests.oracle import assert_same, duck, sf_dir
@@ -64,10 +65,9 @@ def test_ks_matches_brute_force(spark):
 
 def test_monitor_service_matches_per_window_statistics(spark):
     from actiwave.operators import monitor as MO
-    from pyspark.sql import functions as F
     root = sf_dir("sf0.01")
     out = {(r.eval_no, r.name): r.value for r in M.monitor_service(spark, root).collect()}
-    evals = M.evaluations(spark, root).orderBy("eval_no").collect()
+    evals = M.monitor_throttle(spark, root).orderBy("eval_no").collect()
     assert evals and {k[0] for k in out} == {e.eval_no for e in evals}
     windows = {r.end_request_id: r.window_request_ids for r in M.monitor_last_n(spark, root).collect()}
     ref = M.reference_rows(spark, root)
@@ -80,12 +80,30 @@ def test_monitor_service_matches_per_window_statistics(spark):
         assert out[(e.eval_no, "target_drift_p_value")] == pytest.approx(td.p_value, abs=1e-9)
 
 
+def test_drift_per_evaluation_equals_separate_comparisons(spark):
+    """Each evaluation's values are those of comparing its six rows with the reference by themselves."""
+    from actiwave.operators import monitor as MO
+    root = sf_dir("sf0.001")
+    got = {r.eval_no: r for r in M.monitor_drift_per_evaluation(spark, root).collect()}
+    windows = {r.end_request_id: r.window_request_ids for r in M.monitor_last_n(spark, root).collect()}
+    evaluations = M.monitor_throttle(spark, root).orderBy("eval_no").collect()
+    assert sorted(got) == [e.eval_no for e in evaluations]
+    reference, current = M.reference_rows(spark, root).cache(), M.current_rows(spark, root).cache()
+    for e in (evaluations[0], evaluations[len(evaluations) // 2]):
+        rows = current.where(F.col("request_id").isin(windows[e.end_request_id]))
+        drifted = MO.ks_drift(reference, rows).where("drifted").count()
+        p = MO.target_drift(reference, rows).first().p_value
+        row = got[e.eval_no]
+        assert (row.n_current, row.n_drifted, row.eval_time) == (rows.count(), drifted, e.eval_time)
+        assert row.share_drifted == pytest.approx(drifted / 65)
+        assert row.target_p_value == (pytest.approx(p) if p is not None else 1.0)
+
+
 def _split_in_file_order(spark, root, table, parts):
     """The table cut into several files in stored order (late rows stay late), as a stream would see them."""
     import os
     import tempfile
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
     rows = spark.read.parquet(os.path.join(root, f"{table}.parquet")).withColumn("_o", F.monotonically_increasing_id())
     ordered = rows.withColumn("_part", F.ntile(parts).over(Window.orderBy("_o")) - 1)
     flat = tempfile.mkdtemp(prefix=f"{table}-")
