@@ -83,12 +83,13 @@ def test_monitor_service_matches_per_window_statistics(spark):
 def test_drift_per_evaluation_equals_separate_comparisons(spark):
     """Each evaluation's values are those of comparing its six rows with the reference by themselves."""
     from actiwave.operators import monitor as MO
-    root = sf_dir("sf0.001")
+    root = sf_dir("sf0.01")
     got = {r.eval_no: r for r in M.monitor_drift_per_evaluation(spark, root).collect()}
     windows = {r.end_request_id: r.window_request_ids for r in M.monitor_last_n(spark, root).collect()}
     evaluations = M.monitor_throttle(spark, root).orderBy("eval_no").collect()
     assert sorted(got) == [e.eval_no for e in evaluations]
     reference, current = M.reference_rows(spark, root).cache(), M.current_rows(spark, root).cache()
+    assert reference.count() > 0
     for e in (evaluations[0], evaluations[len(evaluations) // 2]):
         rows = current.where(F.col("request_id").isin(windows[e.end_request_id]))
         drifted = MO.ks_drift(reference, rows).where("drifted").count()
