@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from actiwave.operators import ordering as O
+from actiwave.operators import windows as W
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,18 @@ def test_ordered_position_drops_copies(spark):
     assert bad == 0
     assert sorted(tuple(r) for r in got.where("rec = 2").select("idx", "pos", "n_total").collect()) == [
         (5, 0, 2), (9, 1, 2)]
+
+
+def test_neighbours_across_blocks(spark, skewed):
+    got = O.ordered_position(skewed.where("k = 'hot'"), ["k"], "id", block_size=100, beside=("x",))
+    w = Window.partitionBy("k").orderBy("id")
+    want = skewed.where("k = 'hot'").select("id", F.lag("x").over(w), F.lead("x").over(w))
+    assert sorted(got.select("id", "prev_x", "next_x").collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_windows_across_blocks_are_whole(spark):
+    # Made-up recording of 20 000 samples over three blocks; its last samples don't fill a window.
+    samples = spark.range(20_000).select(
+        F.lit(1).alias("file_id"), F.lit(2).alias("subject_id"), F.lit(0).alias("data_id"), F.col("id").alias("sample_idx"))
+    got = sorted((r.t_index, r.first_sample_idx, r.last_sample_idx, r.n_samples) for r in W.count_windows(samples, 151).collect())
+    assert got == [(t, 151 * t, 151 * t + 150, 151) for t in range(132)]
