@@ -12,10 +12,11 @@ from actiwave import spec
 from actiwave.ml import models as M
 from actiwave.operators.ordering import running_sums
 from actiwave.plans.registry import MODEL_NAME
-from actiwave.plans.streaming_jobs import TABLE_FILE
+from actiwave.plans.streaming_jobs import TABLE, TABLE_FILE
 from actiwave.plans.training import run_splits, split
 from actiwave.session import fresh_dir
 from actiwave.sources import store
+from actiwave.sources.tables import stream_source
 from actiwave.streaming import jobs as J
 from actiwave.streaming.windows import latest_by_window
 
@@ -52,7 +53,8 @@ def activity_log(spark: SparkSession, root: str, out: str | None = None, params:
     if not store.path_exists(spark, f"{out}/model/metadata/_SUCCESS"):
         train = split(run_splits(spark, root), "train")
         M.fit(train, "random_forest", params, target="label_group").write().overwrite().save(f"{out}/model")
-    J.run_windows(spark, root, out, TABLE_FILE, model=PipelineModel.load(f"{out}/model"), model_name=MODEL_NAME)
+    source, files = stream_source(spark, root, TABLE)
+    J.run_windows(spark, source, out, files, model=PipelineModel.load(f"{out}/model"), model_name=MODEL_NAME)
     found = latest_by_window(spark.read.parquet(f"{out}/predictions")).withColumn("activity", F.when(~F.col("silent"), F.col("predicted_label")))
     return sessions(found).select("subject_id", "file_id", "data_id", "session_no", "activity", "start_time", "end_time", "n_windows")
 
