@@ -12,7 +12,7 @@ from actiwave import spec
 from actiwave.ml import models as M
 from actiwave.operators.ordering import running_sums
 from actiwave.plans.registry import MODEL_NAME
-from actiwave.plans.streaming_jobs import TABLE, TABLE_FILE
+from actiwave.plans.streaming_jobs import TABLE
 from actiwave.plans.training import run_splits, split
 from actiwave.session import fresh_dir
 from actiwave.sources import store
@@ -72,7 +72,8 @@ def stream_build_features(spark: SparkSession, root: str, out: str | None = None
     twice and leaves none behind.
     """
     out = (out or fresh_dir(spark, "streamed-features")).rstrip("/")
-    J.run_windows(spark, root, f"{out}/stream", TABLE_FILE, n, with_features=True)
+    source, files = stream_source(spark, root, TABLE)
+    J.run_windows(spark, source, f"{out}/stream", files, n, with_features=True)
     latest = latest_by_window(spark.read.parquet(f"{out}/stream/features")).where("label is not null")
     name = F.format_string("fileID%d_subjID%d_dataID%d.parquet", *[F.col(c) for c in ("file_id", "subject_id", "data_id")])
     run = hashlib.sha256(f"stream {n} {spec.FEATURE_NAMES}".encode()).hexdigest()
