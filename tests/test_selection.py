@@ -1,7 +1,10 @@
 """Segment, spectrum, peak and frequency-selection jobs against their DuckDB statements."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from actiwave.functions import spectrum
 from actiwave.plans import selection as S
 from tests.oracle import assert_same, duck, sf_dir
 
@@ -32,9 +35,22 @@ def test_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, root), duck(root), sql, digits=5)
 
 
+def test_long_signals_are_answered_in_small_parts(monkeypatch):
+    monkeypatch.setattr(spectrum, "VALUES_AT_ONCE", 100)
+    draw = np.random.RandomState(0)
+    signals = [draw.normal(size=n) for n in (40, 60, 30, 250, 5, 7)] + [None, [1.0, None, 2.0, 3.0]]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(signals, type=pa.list_(pa.float64()))], names=["id", "x"])
+    parts = list(spectrum.replace_by_db_spectra(iter([batch])))
+    assert [p.column("id").to_pylist() for p in parts] == [[0, 1], [2], [3], [4, 5, 6, 7]]
+    found = [x for p in parts for x in p.column("db").to_pylist()]
+    assert found[6:] == [None, None]
+    for signal, db in zip(signals[:6], found):
+        magnitude = np.fft.fftshift(np.abs(np.fft.fft(signal * spectrum.hann_taper(len(signal)))))
+        np.testing.assert_allclose(10 ** (np.array(db) / 20), magnitude / magnitude.max(), atol=1e-12)
+
+
 def test_planted_tone_is_selected(spark, tmp_path):
     """Made-up tables: one recording whose annotated stretch is a pure 5 Hz tone on accel_x."""
-    import numpy as np
     n = 500
     t = np.arange(n) / 50.0
     x = np.sin(2 * np.pi * 5.0 * t)
