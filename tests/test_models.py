@@ -45,6 +45,15 @@ def test_family_learns_and_reloads(spark, family, params):
     assert sorted(tuple(r) for r in again) == sorted((r.feature_id, r.predicted_label) for r in pred)
 
 
+@pytest.mark.parametrize("n_rows,parts", [(90, 1), (M.ROWS_PER_PARTITION + 1, 2)])
+def test_boosted_classes_share_few_partitions(spark, monkeypatch, n_rows, parts):
+    seen = []
+    monkeypatch.setattr(M, "_boosted_one_vs_rest", lambda rows, *_: seen.append(rows.rdd.getNumPartitions()))
+    M.fit(_rows(spark, 3).drop("feature_id").crossJoin(spark.range(n_rows // 3 + (n_rows % 3 > 0)).withColumnRenamed("id", "feature_id")),
+          "gradient_boosting")
+    assert seen == [parts]
+
+
 def test_unsupported_parameter_is_rejected():
     with pytest.raises(ValueError):
         M.estimator("random_forest", {"ccp_alpha": 0.1})
