@@ -35,11 +35,11 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema:
     return df.mapInArrow(run, schema)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Batches cut into blocks of about ``BLOCK_BYTES`` bytes of text, however long single texts are."""
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches cut into blocks of about ``size`` bytes of text, however long single texts are."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy(zero_copy_only=False).astype(np.int64)
-        cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES)) + 1).tolist()
+        cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1).tolist()
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             if b > a:
                 yield batch.slice(a, b - a)

@@ -18,6 +18,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: Bytes of a row group and of a page.  Readers fetch pages by their index, so small pages make selective reads cheap.
 ROW_GROUP, PAGE = 64 << 20, 256 << 10
+#: Bytes of text that are encoded together.  Encoding takes many times as much memory as the text.
+ENCODED_BYTES = 1 << 20
 SCHEMA = "shard int, position long, doc_id long, n_tokens int, ids array<int>"
 
 
@@ -48,7 +50,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None, end_
     def run(batches):
         encode, position, shard = encoder(vocabulary).encode, 0, TaskContext.get().partitionId()
         end = np.array([end_id], dtype=np.uint32)
-        for part in text_blocks(batches, "text"):
+        for part in text_blocks(batches, "text", ENCODED_BYTES):
             ids = encode(part["text"].to_pylist())
             sizes = np.array([len(x) + 1 for x in ids], dtype=np.int64)
             offsets = np.r_[0, np.cumsum(sizes)]

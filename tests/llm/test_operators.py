@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from actiwave.llm import (
     decontamination, language_id, line_rules, mixing, quality_votes, queries, secrets, simhash, substrings, token_files, token_ledger,
+    tokenizer,
 )
 from actiwave.session import fresh_dir
 
@@ -177,6 +178,16 @@ def test_boilerplate_lines_are_removed_from_texts(spark):
     assert sorted((r["row"], r["text"]) for r in passed_on.collect()) == expected
 
 
+def test_encoder_remembers_a_bounded_number_of_words():
+    encode = tokenizer.encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)).encode
+    held = []
+    for start in range(0, 600_000, 50_000):
+        encode([" ".join(f"{n:x}" for n in range(start, start + 50_000)).encode()])
+        known = tokenizer.encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+        held.append(len(known.known) + len(known.older))
+    assert max(held) <= 450_000
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 
