@@ -49,6 +49,21 @@ def test_long_signals_are_answered_in_small_parts(monkeypatch):
         np.testing.assert_allclose(10 ** (np.array(db) / 20), magnitude / magnitude.max(), atol=1e-12)
 
 
+def test_signals_are_gathered_one_at_a_time():
+    lengths = [4, 3, 1, 12, 2]
+    segment = np.repeat(np.arange(5), lengths)
+    x = np.arange(len(segment), dtype=float)
+    samples = pa.table({"segment_idx": segment, "x": x, "y": [None, *(-x[1:])]})
+    taken = []
+    batches = (taken.append(i) or batch for i, batch in enumerate(samples.to_batches(max_chunksize=5)))
+    for i, found in enumerate(spectrum.gathered_signals(batches, ["segment_idx"], ["x", "y"])):
+        own = samples.filter(segment == i)
+        assert found.to_pydict() == {"segment_idx": [i, i], "n": [lengths[i]] * 2, "channel": ["x", "y"],
+                                     "x": [own["x"].to_pylist(), own["y"].to_pylist()]}
+        assert len(taken) <= sum(lengths[:i + 1]) // 5 + 1
+    assert i == 4
+
+
 def test_planted_tone_is_selected(spark, tmp_path):
     """Made-up tables: one recording whose annotated stretch is a pure 5 Hz tone on accel_x."""
     n = 500
