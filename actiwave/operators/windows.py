@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +44,12 @@ def assign_windows(pos_samples: DataFrame, sizes: list[int], drop_full_last: boo
     return sized.where(window_kept(F.col("t_index"), F.col("window_size"), F.col("n_total"), drop_full_last))
 
 
+def _inside_block() -> Column:
+    """Whether a sample's window lies within the sample's block."""
+    first = F.col("t_index").cast("long") * F.col("window_size")
+    return (first >= F.col("block_start")) & (first + F.col("window_size") <= F.col("block_end"))
+
+
 def per_window(tagged: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate the samples of each window (recording, window_size, t_index).
 
@@ -49,8 +58,7 @@ def per_window(tagged: DataFrame, *aggregates: Column) -> DataFrame:
     shuffled: at most one for each size and edge.
     """
     keys = [*REC, "window_size", "t_index"]
-    first = F.col("t_index").cast("long") * F.col("window_size")
-    inside = (first >= F.col("block_start")) & (first + F.col("window_size") <= F.col("block_end"))
+    inside = _inside_block()
     whole = tagged.where(inside).groupBy(*keys, "block").agg(*aggregates).drop("block")
     return whole.unionByName(tagged.where(~inside).groupBy(*keys).agg(*aggregates))
 
@@ -78,27 +86,53 @@ def _field(name: str):
     return lambda r: r[name]
 
 
-def window_frames(tagged: DataFrame, channels: list[str] | None = None,
-                  with_labels: bool = True) -> DataFrame:
-    """Gather each window's samples in order: one array per channel plus label and group.
+def _window_value(values: pa.ChunkedArray, n: int) -> pa.Array:
+    """:func:`window_value` of every n consecutive values."""
+    codes = pc.fill_null(values.combine_chunks().dictionary_encode().indices, -1).to_numpy().reshape(-1, n)
+    least = np.where(codes < 0, len(values), codes).min(axis=1)
+    return pc.if_else(pa.array(codes.max(axis=1) > least), spec.TRANSITION, values.take(np.arange(0, len(values), n)).combine_chunks())
+
 
-    The group key includes the window, so every group holds exactly n rows.
+def _cut_block(samples: pa.Table, sizes: list[int], values: list[str], channels: list[str], drop_full_last: bool) -> pa.Table:
+    """The windows of every size that lie within one block of a recording."""
+    samples = samples.sort_by("pos")
+    start, total = samples["pos"][0].as_py(), samples["n_total"][0].as_py()
+    end = min(start + len(samples), total - 1 if drop_full_last else total)
+    cut = []
+    for n in sizes:
+        first = -(-start // n)
+        count = max(0, end // n - first)
+        own = samples.slice(first * n - start, count * n)
+        starts = np.arange(count + 1) * n
+        heads, tails = own.take(starts[:-1]), own.take(starts[1:] - 1)
+        cut.append(pa.table({
+            **{c: heads[c] for c in REC}, "window_size": pa.array([n] * count, pa.int32()),
+            "t_index": pa.array(np.arange(first, first + count), pa.int32()),
+            "first_sample_idx": heads["sample_idx"], "last_sample_idx": tails["sample_idx"],
+            **{c: _window_value(own[c], n) for c in values},
+            **{c: pa.ListArray.from_arrays(pa.array(starts, pa.int32()), own[c].combine_chunks()) for c in channels}}))
+    return pa.concat_tables(cut)
+
+
+def window_frames(pos_samples: DataFrame, sizes: list[int], channels: list[str] | None = None,
+                  with_labels: bool = True, drop_full_last: bool = True) -> DataFrame:
+    """Gather the samples of each window of every size in order: one array per channel plus label and group.
+
+    The windows of all sizes are cut from a block's samples at once, so
+    samples aren't copied and sorted for each size.  Only windows that cross
+    an edge between blocks are gathered by themselves.
     """
     channels = spec.CHANNELS if channels is None else channels
-    keys = [*REC, "window_size", "t_index"]
-    aggs = [
+    values = ["label", "label_group"] if with_labels else []
+    crossing = assign_windows(pos_samples, sizes, drop_full_last).where(~_inside_block()).groupBy(*REC, "window_size", "t_index").agg(
         F.array_sort(F.collect_list(F.struct("pos", *channels))).alias("_rows"),
-        F.min("sample_idx").alias("first_sample_idx"),
-        F.max("sample_idx").alias("last_sample_idx"),
-    ]
-    if with_labels:
-        aggs += [window_value("label").alias("label"), window_value("label_group").alias("label_group")]
-    frames = per_window(tagged, *aggs)
-    return frames.select(
-        *keys, "first_sample_idx", "last_sample_idx",
-        *(["label", "label_group"] if with_labels else []),
-        *[F.transform("_rows", _field(c)).alias(c) for c in channels],
-    )
+        F.min("sample_idx").alias("first_sample_idx"), F.max("sample_idx").alias("last_sample_idx"),
+        *[window_value(c).alias(c) for c in values],
+    ).select(*REC, "window_size", "t_index", "first_sample_idx", "last_sample_idx", *values,
+             *[F.transform("_rows", _field(c)).alias(c) for c in channels])
+    whole = pos_samples.select(*REC, "block", "pos", "n_total", "sample_idx", *values, *channels).groupBy(*REC, "block").applyInArrow(
+        lambda samples: _cut_block(samples, sizes, values, channels, drop_full_last), crossing.schema)
+    return whole.unionByName(crossing)
 
 
 def with_spectra(frames: DataFrame, channels: list[str] | None = None) -> DataFrame:
@@ -126,8 +160,7 @@ def spec_features(spectra_df: DataFrame, sizes: list[int]) -> Column:
 def featurize(labelled: DataFrame, sizes: list[int] | None = None, drop_unlabelled: bool = True) -> DataFrame:
     """Labelled samples (with label and label_group) -> one feature row per window and size."""
     sizes = [spec.DEFAULT_WINDOW] if sizes is None else sizes
-    tagged = assign_windows(positioned(labelled), sizes)
-    frames = window_frames(tagged)
+    frames = window_frames(positioned(labelled), sizes)
     if drop_unlabelled:
         frames = frames.where(F.col("label").isNotNull())
     spectra = with_spectra(frames)

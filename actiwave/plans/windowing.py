@@ -89,8 +89,7 @@ GROUP BY ALL
 def window_spectrum(spark: SparkSession, root: str, n: int = spec.DEFAULT_WINDOW) -> DataFrame:
     """Normalised half spectrum of every window (labelled or not) and channel."""
     samples = read_table(spark, root, "sensor_samples").select(*REC, "sample_idx", *spec.CHANNELS)
-    tagged = W.assign_windows(W.positioned(samples), [n])
-    frames = W.window_frames(tagged, with_labels=False)
+    frames = W.window_frames(W.positioned(samples), [n], with_labels=False)
     spectra = frames.select(
         "file_id", "t_index", *[half_spectrum(F.col(c)).alias(c) for c in spec.CHANNELS]
     )
