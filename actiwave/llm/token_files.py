@@ -18,8 +18,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: Bytes of a row group and of a page.  Readers fetch pages by their index, so small pages make selective reads cheap.
 ROW_GROUP, PAGE = 64 << 20, 256 << 10
-#: Bytes of text that are encoded together.  Encoding takes many times as much memory as the text.
-ENCODED_BYTES = 1 << 20
+#: Bytes of text that are encoded together.  More share the look-up of a word; encoding takes many times as much memory as the text.
+ENCODED_BYTES = 3 << 20
 SCHEMA = "shard int, position long, doc_id long, n_tokens int, ids array<int>"
 
 

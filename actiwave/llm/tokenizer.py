@@ -107,8 +107,11 @@ class Encoder:
         mark, and so has a run of punctuation marks behind a word.
         """
         known, whole = self.known, []
-        parted, stems, tails = [], [], []
+        alone, parted, stems, tails = [], [], [], []
         for word in words:
+            if word.isalpha():
+                alone.append(word)
+                continue
             stem = word.rstrip(PUNCTUATION)
             if stem.isalpha() or not stem or (not stem.isascii() and _letters_only(stem)):
                 parted.append(word)
@@ -117,7 +120,7 @@ class Encoder:
             else:
                 whole.append(word)
         known[b""] = b""
-        units = [x for x in {*stems, *tails} if x not in known]
+        units = [x for x in {*alone, *stems, *tails} if x not in known]
         plain, other = [x for x in units if x.isalpha()], [x for x in units if not x.isalpha()]
         for some, tokenizer in ((plain, self.letters), (other, self.tokenizer)):
             for at in range(0, len(some), TOGETHER):

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from actiwave.llm import (
     decontamination, language_id, line_rules, mixing, quality_votes, queries, secrets, simhash, substrings, token_files, token_ledger,
     tokenizer,
 )
+from actiwave.llm.common import text_blocks
 from actiwave.session import fresh_dir
 
 WORDS = "the of and house river stone walks under bright morning letters carry seven old roads home again".split()
@@ -188,6 +190,11 @@ def test_encoder_remembers_a_bounded_number_of_words():
     assert max(held) <= 450_000
 
 
+def test_texts_share_the_look_up_of_words():
+    texts = pa.RecordBatch.from_pydict({"text": [b"one word and more " * 5000] * 30})
+    assert len(list(text_blocks([texts], "text", token_files.ENCODED_BYTES))) == 1
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 
