@@ -54,6 +54,14 @@ def test_boosted_classes_share_few_partitions(spark, monkeypatch, n_rows, parts)
     assert seen == [parts]
 
 
+def test_many_cut_points_are_one_exact_constant(spark):
+    draw = random.Random(5)
+    cuts = [draw.uniform(-1, 1) * 10 ** draw.randint(-12, 12) for _ in range(2000)]
+    found = spark.range(1).select(M.constant_array(cuts, "double").alias("cuts"), M.constant_array([3, 0], "int").alias("positions"))
+    assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.first() == (cuts, [3, 0])
+
+
 def test_unsupported_parameter_is_rejected():
     with pytest.raises(ValueError):
         M.estimator("random_forest", {"ccp_alpha": 0.1})
